@@ -165,3 +165,45 @@ def reject_counts_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = ingest.distinct_deliveries(_snapshots(spark, data_dir))
     rejects = ingest.snapshot_rejects(ingest.checked_snapshots(raw))
     return rejects.groupBy(F.to_date("landed_at").alias("day"), "reason").agg(F.count(F.lit(1)).alias("rejects"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+DUPLICATE_SNAPSHOTS_SQL = """
+SELECT meter_id, seq, polled_at, count(*) AS deliveries,
+       count(DISTINCT payload) + max(CASE WHEN payload IS NULL THEN 1 ELSE 0 END) AS payloads,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM meter_snapshots GROUP BY meter_id, seq, polled_at HAVING count(*) >= 2
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT meter_id, CAST(timezone('UTC', polled_at) AS DATE) AS day, count(*) AS late,
+       max(epoch_us(landed_at) - epoch_us(polled_at)) / 1e6 AS max_delay_seconds
+FROM meter_snapshots
+WHERE polled_at IS NOT NULL AND epoch_us(landed_at) - epoch_us(polled_at) > CAST(3600000000 AS BIGINT)
+GROUP BY ALL
+"""
+
+POLLING_GAPS_SQL = """
+SELECT meter_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds FROM (
+  SELECT meter_id, lag(polled_at) OVER (PARTITION BY meter_id ORDER BY polled_at) AS gap_start, polled_at AS gap_end
+  FROM (SELECT DISTINCT meter_id, polled_at FROM meter_snapshots WHERE polled_at IS NOT NULL)
+) WHERE epoch_us(gap_end) - epoch_us(gap_start) >= CAST(21600000000 AS BIGINT)
+"""
+
+UNKNOWN_METERS_SQL = """
+SELECT meter_id, count(*) AS deliveries, min(polled_at) AS first_polled_at, max(polled_at) AS last_polled_at
+FROM meter_snapshots WHERE meter_id NOT IN (SELECT meter_id FROM meters) GROUP BY meter_id
+"""
+
+DAILY_INGEST_COMPLETENESS_SQL = """
+WITH d AS (
+  SELECT meter_id, CAST(timezone('UTC', polled_at) AS DATE) AS day, count(*) AS delivered
+  FROM (SELECT DISTINCT meter_id, seq, polled_at FROM meter_snapshots WHERE polled_at IS NOT NULL) GROUP BY ALL
+), s AS (
+  SELECT meter_id, day, count(DISTINCT created_at) AS stored FROM meter_readings GROUP BY ALL
+)
+SELECT coalesce(d.meter_id, s.meter_id) AS meter_id, coalesce(d.day, s.day) AS day,
+       coalesce(d.delivered, 0) AS delivered, coalesce(s.stored, 0) AS stored
+FROM d FULL OUTER JOIN s ON d.meter_id = s.meter_id AND d.day = s.day
+"""

@@ -118,3 +118,108 @@ def stale_meters(
         .filter(F.col("last_seen").isNull() | (F.col("last_seen") < cutoff))
         .select("meter_id", "last_seen")
     )
+
+
+# Reference SQL (DuckDB) stating what the jobs above return on the bundled history.
+
+_DEDUPED = """
+WITH r AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY meter_id, created_at, sensor ORDER BY seq, value) AS dup
+    FROM meter_readings
+  ) WHERE dup = 1
+)
+"""
+
+LATEST_READINGS_SQL = """
+SELECT meter_id, sensor, created_at, seq, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY meter_id, sensor ORDER BY created_at DESC, seq DESC) AS rn
+  FROM meter_readings WHERE created_at <= TIMESTAMPTZ '2026-03-25 18:00:00+00'
+) WHERE rn = 1
+"""
+
+LAST_N_READINGS_SQL = _DEDUPED + """
+SELECT meter_id, sensor, CAST(rn AS INTEGER) AS rn, created_at, seq, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY meter_id, sensor ORDER BY created_at DESC, seq DESC) AS rn
+  FROM r WHERE created_at <= TIMESTAMPTZ '2026-03-25 18:00:00+00'
+) WHERE rn <= 30
+"""
+
+ROLLING_USAGE_SQL = _DEDUPED + """
+SELECT * FROM (
+  SELECT meter_id, sensor, created_at, seq, value,
+         CAST(value - lag(value, 29) OVER (PARTITION BY meter_id, sensor ORDER BY created_at, seq) AS DECIMAL(11,3)) AS usage
+  FROM r
+) WHERE usage IS NOT NULL
+"""
+
+REGISTER_RESETS_SQL = _DEDUPED + """
+SELECT meter_id, sensor, created_at, previous_value, value FROM (
+  SELECT *, lag(value) OVER (PARTITION BY meter_id, sensor ORDER BY created_at, seq) AS previous_value
+  FROM r WHERE sensor IN ('total_power_import_t1_kwh', 'total_power_import_t2_kwh', 'total_gas_m3')
+) WHERE value < previous_value
+"""
+
+CONTINUOUS_REGISTERS_SQL = _DEDUPED + """
+SELECT meter_id, sensor, created_at, value,
+       CAST(value + sum(dropped) OVER (PARTITION BY meter_id, sensor ORDER BY created_at, seq
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(22,3)) AS continuous_value
+FROM (
+  SELECT *, CASE WHEN value < lag(value) OVER w THEN lag(value) OVER w - value ELSE 0 END AS dropped
+  FROM r WHERE sensor IN ('total_power_import_t1_kwh', 'total_power_import_t2_kwh', 'total_gas_m3')
+  WINDOW w AS (PARTITION BY meter_id, sensor ORDER BY created_at, seq)
+)
+"""
+
+SENSOR_RANGE_SQL = """
+SELECT meter_id, sensor, CAST(max(value) - min(value) AS DECIMAL(11,3)) AS value_range
+FROM meter_readings GROUP BY meter_id, sensor
+"""
+
+DAILY_RANGE_SQL = """
+SELECT meter_id, sensor, CAST(timezone('UTC', created_at) AS DATE) AS day,
+       CAST(max(value) - min(value) AS DECIMAL(11,3)) AS value_range
+FROM meter_readings GROUP BY ALL
+"""
+
+CALENDAR_TARIFF_READINGS_SQL = """
+SELECT meter_id, created_at,
+       CASE WHEN isodow(timezone('Europe/Amsterdam', created_at)) <= 5
+             AND hour(timezone('Europe/Amsterdam', created_at)) BETWEEN 7 AND 22 THEN 't2' ELSE 't1' END AS tariff
+FROM (SELECT DISTINCT meter_id, created_at FROM meter_readings)
+"""
+
+READING_DAY_FIELDS_SQL = """
+SELECT meter_id, created_at, sensor, local_time, day,
+       strftime(day, '%Y%m%d') AS day_key,
+       strftime(day - INTERVAL 1 DAY, '%Y%m%d') AS previous_day_key,
+       timezone('Europe/Amsterdam', CAST(day AS TIMESTAMP)) AS day_start,
+       timezone('Europe/Amsterdam', CAST(day + INTERVAL 1 DAY AS TIMESTAMP)) AS day_end
+FROM (
+  SELECT meter_id, created_at, sensor, timezone('Europe/Amsterdam', created_at) AS local_time,
+         CAST(timezone('Europe/Amsterdam', created_at) AS DATE) AS day
+  FROM meter_readings
+)
+"""
+
+DEDUPE_READINGS_VALUE_KEY_SQL = """
+SELECT meter_id, created_at, value, seq, sensor, day FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY meter_id, created_at, value
+    ORDER BY seq,
+             CASE sensor WHEN 'active_power_w' THEN 0 WHEN 'total_power_import_t1_kwh' THEN 1
+                         WHEN 'total_power_import_t2_kwh' THEN 2 WHEN 'total_gas_m3' THEN 3 ELSE 4 END,
+             sensor) AS k
+  FROM meter_readings
+) WHERE k = 1
+"""
+
+STALE_METERS_SQL = """
+SELECT m.meter_id, s.last_seen
+FROM (SELECT DISTINCT meter_id FROM meters) m
+LEFT JOIN (
+  SELECT meter_id, max(created_at) AS last_seen FROM meter_readings
+  WHERE created_at <= TIMESTAMPTZ '2026-03-25 18:00:00+00' GROUP BY meter_id
+) s USING (meter_id)
+WHERE s.last_seen IS NULL OR s.last_seen < TIMESTAMPTZ '2026-03-24 18:00:00+00'
+"""

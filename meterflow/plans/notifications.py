@@ -26,3 +26,16 @@ def message_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("channel", F.to_date("reported_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("messages"), F.countDistinct("meter_id").alias("meters"))
     )
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+MESSAGE_RESENDS_SQL = """
+SELECT meter_id, reported_at, channel, content, count(*) AS copies
+FROM sent_messages GROUP BY ALL HAVING count(*) >= 2
+"""
+
+MESSAGE_COUNTS_DAILY_SQL = """
+SELECT channel, CAST(timezone('UTC', reported_at) AS DATE) AS day, count(*) AS messages, count(DISTINCT meter_id) AS meters
+FROM (SELECT DISTINCT meter_id, reported_at, channel, content FROM sent_messages) GROUP BY ALL
+"""

@@ -91,3 +91,92 @@ def high_power_readings(
     """Every stored power reading above the threshold after truncation to whole watts."""
     power = dedupe_readings(read_readings(spark, data_dir).filter(F.col("sensor") == POWER))
     return reports.above_threshold(reports.power_kw(power), threshold_kw).select("meter_id", "created_at", "kw")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return on the bundled history.
+
+_DEDUPED = """
+WITH r AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY meter_id, created_at, sensor ORDER BY seq, value) AS dup
+    FROM meter_readings
+  ) WHERE dup = 1
+)
+"""
+
+POWER_WARNING_SQL = """
+SELECT meter_id, TIMESTAMPTZ '2026-03-25 18:00:00+00' AS reported_at, 'power_consumed' AS channel,
+       'Geregistreerd actief verbruik: ' || CAST(trunc(value) / 1000.0 AS DOUBLE) || ' KWh' AS content
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY created_at DESC, seq DESC) AS rn
+  FROM meter_readings
+  WHERE sensor = 'active_power_w' AND created_at <= TIMESTAMPTZ '2026-03-25 18:00:00+00'
+    AND CAST(timezone('UTC', created_at) AS DATE) = DATE '2026-03-25'
+) WHERE rn = 1 AND CAST(trunc(value) AS DOUBLE) / 1000.0 > 1.0
+"""
+
+_LAST30 = _DEDUPED + """
+, ranked AS (
+  SELECT meter_id, sensor, value,
+         row_number() OVER (PARTITION BY meter_id, sensor ORDER BY created_at DESC, seq DESC) AS rn
+  FROM r WHERE created_at <= TIMESTAMPTZ '{as_of}+00'
+), usage AS (
+  SELECT meter_id, sensor,
+         CAST(max(CASE WHEN rn = 1 THEN value END) - max(CASE WHEN rn = 30 THEN value END) AS DECIMAL(11,3)) AS usage
+  FROM ranked GROUP BY meter_id, sensor HAVING max(CASE WHEN rn = 30 THEN value END) IS NOT NULL
+)
+"""
+
+GAS_USAGE_SQL = _LAST30.format(as_of="2026-03-25 18:00:00") + """
+SELECT meter_id, usage FROM usage WHERE sensor = 'total_gas_m3'
+"""
+
+# 2026-03-25 18:00 UTC is a Wednesday at 18:00: the peak register is in force.
+POWER_USAGE_SQL = _LAST30.format(as_of="2026-03-25 18:00:00") + """
+SELECT meter_id, sensor, usage FROM usage WHERE sensor = 'total_power_import_t2_kwh'
+"""
+
+_USAGE_MESSAGES = """
+SELECT meter_id, TIMESTAMPTZ '{as_of}+00' AS reported_at, 'warn_power' AS channel,
+       CAST(usage AS DOUBLE) || ' KWh verbruikt in 15 minuten' AS content
+FROM usage WHERE sensor = '{register}'
+UNION ALL
+SELECT meter_id, TIMESTAMPTZ '{as_of}+00', 'warn_gas', CAST(usage AS DOUBLE) || ' m3 verbruikt in 15 minuten'
+FROM usage WHERE sensor = 'total_gas_m3' AND usage > 0
+"""
+
+USAGE_REPORT_SQL = _LAST30.format(as_of="2026-03-25 18:00:00") + _USAGE_MESSAGES.format(
+    as_of="2026-03-25 18:00:00", register="total_power_import_t2_kwh"
+)
+
+USAGE_REPORT_WITH_HOLIDAYS_SQL = (
+    _LAST30.format(as_of="2026-03-20 12:00:00")
+    + """
+, chosen AS (
+  SELECT CASE WHEN EXISTS (SELECT 1 FROM holidays WHERE holiday_date = DATE '2026-03-20')
+              THEN 'total_power_import_t1_kwh' ELSE 'total_power_import_t2_kwh' END AS register
+)
+SELECT meter_id, TIMESTAMPTZ '2026-03-20 12:00:00+00' AS reported_at, 'warn_power' AS channel,
+       CAST(usage AS DOUBLE) || ' KWh verbruikt in 15 minuten' AS content
+FROM usage WHERE sensor = (SELECT register FROM chosen)
+UNION ALL
+SELECT meter_id, TIMESTAMPTZ '2026-03-20 12:00:00+00', 'warn_gas', CAST(usage AS DOUBLE) || ' m3 verbruikt in 15 minuten'
+FROM usage WHERE sensor = 'total_gas_m3' AND usage > 0
+"""
+)
+
+DAILY_REPORT_SQL = """
+SELECT meter_id, timezone('UTC', CAST(day + INTERVAL 1 DAY AS TIMESTAMP)) AS reported_at, 'daily_stats' AS channel,
+       '{' || string_agg('"' || sensor || '":' || CAST(value_range AS VARCHAR), ',' ORDER BY sensor) || '}' AS content
+FROM (
+  SELECT meter_id, sensor, CAST(timezone('UTC', created_at) AS DATE) AS day,
+         CAST(max(value) - min(value) AS DECIMAL(11,3)) AS value_range
+  FROM meter_readings GROUP BY ALL
+) GROUP BY meter_id, day
+"""
+
+HIGH_POWER_READINGS_SQL = _DEDUPED + """
+SELECT meter_id, created_at, CAST(trunc(value) AS DOUBLE) / 1000.0 AS kw
+FROM r
+WHERE sensor = 'active_power_w' AND CAST(trunc(value) AS DOUBLE) / 1000.0 > 1.0
+"""
