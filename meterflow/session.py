@@ -40,3 +40,33 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
         )
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``meterflow`` importable in executor Python workers.
+
+    Jobs that run Python on executors (pandas state functions) call this
+    once per session; it zips the package into the checkpoint folder and
+    adds it with ``addPyFile``, as ``spark-submit --py-files`` would.
+    """
+    import os
+    import uuid
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{checkpoint_dir(spark).rstrip('/')}/meterflow-{uuid.uuid4().hex}.zip"
+    local = target[len("file:") :] if target.startswith("file:") else target
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(local)
+    _SHIPPED.add(id(sc))
