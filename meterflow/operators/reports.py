@@ -108,3 +108,63 @@ def first_per_key(df: DataFrame, keys, order) -> DataFrame:
     """One row per key, the first by ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") == 1).drop("_k")
+
+
+def usage_reports_backfill(readings: DataFrame, tz: str = "UTC", n: int = 30) -> DataFrame:
+    """The quarter-hour usage report of every meter at every past quarter-hour boundary.
+
+    A boundary ``b`` (:00, :15, :30, :45 UTC) reports a meter when the meter
+    has any reading in ``(b - 15 min, b]``; the report is what
+    ``usage_messages`` gives at ``as_of = b``.  The newest reading of a
+    register at or before ``b`` is found by an as-of lookup over per-boundary
+    roll-ups (one row per series and boundary), and the ``n``-th newest by
+    an equi-join on series position ``p - n + 1``.
+    """
+    from meterflow.functions.calendar import calendar_tariff, quarter_end_boundary
+    from meterflow.operators.readings import dedupe_readings, with_series_position
+    from meterflow.schemas import REGISTERS
+
+    boundaries = readings.select("meter_id", quarter_end_boundary("created_at").alias("b")).distinct()
+    wanted = boundaries.select(
+        "meter_id", "b", F.explode(F.array(calendar_tariff("b", tz), F.lit(GAS))).alias("sensor")
+    )
+    regs = with_series_position(dedupe_readings(filter_sensors(readings, list(REGISTERS))))
+    per_boundary = regs.groupBy("meter_id", "sensor", quarter_end_boundary("created_at").alias("b")).agg(
+        F.max("pos").alias("p")
+    )
+    both = per_boundary.withColumn("_q", F.lit(1)).unionByName(
+        wanted.withColumn("p", F.lit(None).cast("long")).withColumn("_q", F.lit(2))
+    )
+    asof = Window.partitionBy("meter_id", "sensor").orderBy("b", "_q").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    looked = (
+        both.withColumn("p_at", F.last("p", ignorenulls=True).over(asof))
+        .filter((F.col("_q") == 2) & (F.col("p_at") >= n))
+        .select("meter_id", "sensor", "b", "p_at")
+    )
+    values = regs.select("meter_id", "sensor", "pos", "value")
+    newest = values.withColumnRenamed("pos", "p_at").withColumnRenamed("value", "v_new")
+    oldest = values.withColumn("p_at", F.col("pos") + F.lit(n - 1)).select(
+        "meter_id", "sensor", "p_at", F.col("value").alias("v_old")
+    )
+    usage = (
+        looked.join(newest, ["meter_id", "sensor", "p_at"])
+        .join(oldest, ["meter_id", "sensor", "p_at"])
+        .withColumn("usage", (F.col("v_new") - F.col("v_old")).cast("decimal(11,3)"))
+    )
+    power = usage.filter(F.col("sensor") != GAS)
+    gas = usage.filter(F.col("sensor") == GAS).filter(F.col("usage") > 0)
+    power_rows = power.select(
+        "meter_id",
+        F.col("b").alias("reported_at"),
+        F.lit(CHANNEL_WARN_POWER).alias("channel"),
+        format_message(TEMPLATE_WARN_POWER, number_text("usage")).alias("content"),
+    )
+    gas_rows = gas.select(
+        "meter_id",
+        F.col("b").alias("reported_at"),
+        F.lit(CHANNEL_WARN_GAS).alias("channel"),
+        format_message(TEMPLATE_WARN_GAS, number_text("usage")).alias("content"),
+    )
+    return power_rows.unionByName(gas_rows)

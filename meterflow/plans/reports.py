@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.calendar import calendar_tariff, local_day
 from meterflow.functions.power import DEFAULT_THRESHOLD_KW
-from meterflow.operators import reports
+from meterflow.operators import episodes, reports
 from meterflow.operators.readings import dedupe_readings
 from meterflow.schemas import GAS, POWER, T1
 from meterflow.sources.tables import read_readings, read_table
@@ -93,6 +93,40 @@ def high_power_readings(
     return reports.above_threshold(reports.power_kw(power), threshold_kw).select("meter_id", "created_at", "kw")
 
 
+def _high_power(spark: SparkSession, data_dir: str, threshold_kw: float) -> DataFrame:
+    power = dedupe_readings(read_readings(spark, data_dir).filter(F.col("sensor") == POWER))
+    return reports.power_kw(power).withColumn("high", F.col("kw") > F.lit(float(threshold_kw)))
+
+
+def high_power_episodes(
+    spark: SparkSession, data_dir: str, threshold_kw: float = DEFAULT_THRESHOLD_KW
+) -> DataFrame:
+    """Unbroken runs of consecutive power readings above the threshold, per meter."""
+    power = _high_power(spark, data_dir, threshold_kw).select("meter_id", "created_at", "seq", "kw", "high")
+    return episodes.high_power_episodes(power).select("meter_id", "start_at", "end_at", "readings", "max_kw")
+
+
+def warning_cooldown(
+    spark: SparkSession,
+    data_dir: str,
+    threshold_kw: float = DEFAULT_THRESHOLD_KW,
+    cooldown_minutes: int = 15,
+) -> DataFrame:
+    """Power warnings over all history with a cooldown: none within ``cooldown`` of the last one sent."""
+    from meterflow.sources.store import stage
+
+    high = _high_power(spark, data_dir, threshold_kw).filter(F.col("high"))
+    sent = episodes.warning_cooldown(
+        high.select("meter_id", "created_at", "seq", "kw"), cooldown_minutes, lambda df: stage(df, "cooldown")
+    )
+    return sent.select("meter_id", F.col("created_at").alias("reported_at"), "kw")
+
+
+def usage_reports_backfill(spark: SparkSession, data_dir: str, tz: str = "UTC", n: int = 30) -> DataFrame:
+    """The quarter-hour usage report for every meter at every past quarter hour it reported in."""
+    return reports.usage_reports_backfill(read_readings(spark, data_dir), tz, n)
+
+
 # Reference SQL (DuckDB) stating what the jobs above return on the bundled history.
 
 _DEDUPED = """
@@ -180,3 +214,65 @@ SELECT meter_id, created_at, CAST(trunc(value) AS DOUBLE) / 1000.0 AS kw
 FROM r
 WHERE sensor = 'active_power_w' AND CAST(trunc(value) AS DOUBLE) / 1000.0 > 1.0
 """
+
+HIGH_POWER_EPISODES_SQL = _DEDUPED + """
+, p AS (
+  SELECT meter_id, created_at, CAST(trunc(value) AS DOUBLE) / 1000.0 AS kw,
+         row_number() OVER (PARTITION BY meter_id ORDER BY created_at, seq) AS pos
+  FROM r WHERE sensor = 'active_power_w'
+), h AS (
+  SELECT *, pos - row_number() OVER (PARTITION BY meter_id ORDER BY created_at) AS run FROM p WHERE kw > 1.0
+)
+SELECT meter_id, min(created_at) AS start_at, max(created_at) AS end_at, count(*) AS readings, max(kw) AS max_kw
+FROM h GROUP BY meter_id, run
+"""
+
+WARNING_COOLDOWN_SQL = """
+WITH RECURSIVE r AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY meter_id, created_at, sensor ORDER BY seq, value) AS dup
+    FROM meter_readings
+  ) WHERE dup = 1
+), c AS (
+  SELECT meter_id, created_at, CAST(trunc(value) AS DOUBLE) / 1000.0 AS kw,
+         row_number() OVER (PARTITION BY meter_id ORDER BY created_at) AS idx
+  FROM r WHERE sensor = 'active_power_w' AND CAST(trunc(value) AS DOUBLE) / 1000.0 > 1.0
+), nxt AS (
+  SELECT a.meter_id, a.idx, min(b.idx) AS nxt
+  FROM c a LEFT JOIN c b ON a.meter_id = b.meter_id AND b.created_at >= a.created_at + INTERVAL 15 MINUTE
+  GROUP BY a.meter_id, a.idx
+), sent AS (
+  SELECT meter_id, idx FROM c WHERE idx = 1
+  UNION ALL
+  SELECT n.meter_id, n.nxt FROM sent s JOIN nxt n ON n.meter_id = s.meter_id AND n.idx = s.idx
+  WHERE n.nxt IS NOT NULL
+)
+SELECT c.meter_id, c.created_at AS reported_at, c.kw FROM c JOIN sent USING (meter_id, idx)
+"""
+
+USAGE_REPORTS_BACKFILL_SQL = _DEDUPED + """
+, q AS (
+  SELECT DISTINCT meter_id, to_timestamp(ceil(epoch(created_at) / 900) * 900) AS b FROM meter_readings
+), want AS (
+  SELECT meter_id, b, CASE WHEN isodow(timezone('UTC', b)) <= 5 AND hour(timezone('UTC', b)) BETWEEN 7 AND 22
+                           THEN 'total_power_import_t2_kwh' ELSE 'total_power_import_t1_kwh' END AS sensor FROM q
+  UNION ALL
+  SELECT meter_id, b, 'total_gas_m3' FROM q
+), s AS (
+  SELECT meter_id, sensor, created_at, value,
+         row_number() OVER (PARTITION BY meter_id, sensor ORDER BY created_at, seq) AS pos
+  FROM r WHERE sensor IN ('total_power_import_t1_kwh', 'total_power_import_t2_kwh', 'total_gas_m3')
+), looked AS (
+  SELECT w.meter_id, w.b, w.sensor, s.pos, s.value AS v_new
+  FROM want w ASOF JOIN s ON w.meter_id = s.meter_id AND w.sensor = s.sensor AND w.b >= s.created_at
+), usage AS (
+  SELECT l.meter_id, l.b, l.sensor, CAST(l.v_new - o.value AS DECIMAL(11,3)) AS usage
+  FROM looked l JOIN s o ON o.meter_id = l.meter_id AND o.sensor = l.sensor AND o.pos = l.pos - 29
+)
+SELECT meter_id, b AS reported_at, 'warn_power' AS channel,
+       CAST(usage AS DOUBLE) || ' KWh verbruikt in 15 minuten' AS content
+FROM usage WHERE sensor <> 'total_gas_m3'
+UNION ALL
+SELECT meter_id, b, 'warn_gas', CAST(usage AS DOUBLE) || ' m3 verbruikt in 15 minuten'
+FROM usage WHERE sensor = 'total_gas_m3' AND usage > 0
+"""
