@@ -1,0 +1 @@
+"""Fleet analytics that learn from the readings history."""
