@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.calendar import reading_time
 from meterflow.functions.payload import (
     MALFORMED_JSON,
     MISSING_KEY,
-    missing_sensor,
-    with_payload_map,
+    with_payload,
+    with_sensor_entries,
     with_value_check,
 )
 from meterflow.operators.readings import dedupe_readings
@@ -25,56 +25,110 @@ from meterflow.schemas import DEFAULT_SENSORS, READING_COLUMNS
 
 
 def checked_snapshots(raw: DataFrame, sensors: Sequence[str] = DEFAULT_SENSORS) -> DataFrame:
-    """Deliveries with ``created_at``, the parsed payload ``_m`` and a whole-snapshot ``refusal``.
-
-    A snapshot is refused whole when its payload is malformed or lacks a
-    configured key; ``missing_sensor`` names the first absent key.
+    """Deliveries exploded into one row per configured sensor plus one for the snapshot itself.
+
+    Each row carries ``created_at`` and ``_x``, a struct ``(part, sensor, v,
+    refusal)``: ``part`` is ``value`` for a sensor (``v`` its variant value)
+    or ``snapshot``; ``refusal`` is ``malformed_json`` or ``missing_key``
+    when the snapshot is refused whole (``sensor`` then names the first
+    missing key).  Later filters test fields of ``_x``, produced by the
+    explode, so Spark cannot push them below it and re-parse the payload.
     """
-    d = with_payload_map(raw)
-    d = d.withColumn("missing_sensor", missing_sensor("_m", sensors))
-    refusal = F.when(F.col("_m").isNull(), F.lit(MALFORMED_JSON)).when(
+    d = with_sensor_entries(with_payload(raw), sensors)
+    refusal = F.when(F.col("_v").isNull(), F.lit(MALFORMED_JSON)).when(
         F.col("missing_sensor").isNotNull(), F.lit(MISSING_KEY)
     )
-    return d.withColumn("refusal", refusal).withColumn("created_at", reading_time("polled_at", "landed_at"))
+    d = d.withColumn("_refusal", refusal)
+    parts = [
+        F.struct(
+            F.lit("value").alias("part"),
+            F.lit(k).alias("sensor"),
+            F.col("_vals")[i].alias("v"),
+            F.col("_refusal").alias("refusal"),
+        )
+        for i, k in enumerate(sensors)
+    ]
+    parts = [p.withField("raw", F.lit(None).cast("string")) for p in parts]
+    parts.append(
+        F.struct(
+            F.lit("snapshot").alias("part"),
+            F.col("missing_sensor").alias("sensor"),
+            F.lit(None).cast("variant").alias("v"),
+            F.col("_refusal").alias("refusal"),
+            # The payload travels only with a malformed snapshot's own row.
+            F.when(F.col("_refusal") == MALFORMED_JSON, F.col("payload")).alias("raw"),
+        )
+    )
+    return (
+        d.withColumn("created_at", reading_time("polled_at", "landed_at"))
+        .withColumn("_x", F.explode(F.array(*parts)))
+        .drop("_v", "_vals", "_refusal", "missing_sensor", "payload")
+    )
 
 
-def sensor_rows(checked: DataFrame, sensors: Sequence[str] = DEFAULT_SENSORS) -> DataFrame:
+def sensor_rows(checked: DataFrame) -> DataFrame:
     """One validated row per configured sensor of every snapshot not refused whole."""
-    ok = checked.filter(F.col("refusal").isNull())
-    rows = ok.withColumn("sensor", F.explode(F.array(*[F.lit(s) for s in sensors])))
-    return with_value_check(rows, "_m", "sensor")
+    rows = checked.filter((F.col("_x.part") == "value") & F.col("_x.refusal").isNull())
+    rows = rows.withColumn("sensor", F.col("_x.sensor")).withColumn("v", F.col("_x.v")).drop("_x")
+    return with_value_check(rows, "v")
 
 
-def snapshot_readings(checked: DataFrame, sensors: Sequence[str] = DEFAULT_SENSORS) -> DataFrame:
+def keep_where(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows where ``cond`` holds, selected by exploding a zero- or one-element array.
+
+    A plain ``filter`` on a column computed from the payload would be pushed
+    below the projections that compute it, inlining the expressions (and
+    the JSON parse) once per reference; a generator output cannot be pushed.
+    """
+    one = F.when(cond, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    return df.withColumn("_keep", F.explode(one)).drop("_keep")
+
+
+def snapshot_readings(checked: DataFrame) -> DataFrame:
     """Narrow readings of the accepted values (not yet deduplicated)."""
-    return (
-        sensor_rows(checked, sensors)
-        .filter(F.col("value").isNotNull())
-        .select("meter_id", "seq", "created_at", "sensor", "value", F.to_date("created_at").alias("day"))
+    return keep_where(sensor_rows(checked), F.col("value").isNotNull()).select(
+        "meter_id", "seq", "created_at", "sensor", "value", F.to_date("created_at").alias("day")
     )
 
 
-def snapshot_rejects(checked: DataFrame, sensors: Sequence[str] = DEFAULT_SENSORS) -> DataFrame:
+def snapshot_rejects(checked: DataFrame) -> DataFrame:
     """Refused snapshots (one row each) and refused values (one row per value).
 
     ``day`` is the UTC date of ``polled_at`` (of ``landed_at`` when null),
     the partition of the quarantine table; ``landed_at`` is kept for dating.
+    One pass over the exploded rows serves both kinds of reject.
     """
-    whole = checked.filter(F.col("refusal").isNotNull()).select(
+    rows = checked.withColumn("sensor", F.col("_x.sensor")).withColumn("v", F.col("_x.v"))
+    rows = with_value_check(rows, "v")
+    is_snapshot = F.col("_x.part") == "snapshot"
+    refusal = F.col("_x.refusal")
+    reason = F.when(is_snapshot, refusal).when(refusal.isNull(), F.col("reason"))
+    raw_value = F.when(is_snapshot, F.col("_x.raw")).otherwise(F.col("raw_value"))
+    sensor = F.when(is_snapshot & (refusal == MALFORMED_JSON), F.lit(None).cast("string")).otherwise(F.col("sensor"))
+    rows = rows.select(
         "meter_id",
         "seq",
         "polled_at",
-        F.when(F.col("refusal") == MISSING_KEY, F.col("missing_sensor")).alias("sensor"),
-        F.when(F.col("refusal") == MALFORMED_JSON, F.col("payload")).alias("raw_value"),
-        F.col("refusal").alias("reason"),
+        sensor.alias("sensor"),
+        raw_value.alias("raw_value"),
+        reason.alias("reason"),
         "landed_at",
     )
-    values = (
-        sensor_rows(checked, sensors)
-        .filter(F.col("reason").isNotNull())
-        .select("meter_id", "seq", "polled_at", "sensor", "raw_value", "reason", "landed_at")
+    return keep_where(rows, F.col("reason").isNotNull()).withColumn(
+        "day", F.to_date(F.coalesce("polled_at", "landed_at"))
     )
-    return whole.unionByName(values).withColumn("day", F.to_date(F.coalesce("polled_at", "landed_at")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over at least as many partitions as the cluster has cores.
+
+    Parsing is CPU-bound; a few large files would otherwise be parsed by a
+    few tasks.  A scan that already has enough partitions is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def distinct_deliveries(raw: DataFrame) -> DataFrame:
@@ -84,8 +138,8 @@ def distinct_deliveries(raw: DataFrame) -> DataFrame:
 
 def ingest(raw: DataFrame, sensors: Sequence[str] = DEFAULT_SENSORS) -> tuple[DataFrame, DataFrame]:
     """Validated readings (one per ``(meter_id, created_at, sensor)``, lowest seq) and rejects."""
-    readings = dedupe_readings(snapshot_readings(checked_snapshots(raw, sensors), sensors), "day")
-    rejects = snapshot_rejects(checked_snapshots(distinct_deliveries(raw), sensors), sensors)
+    readings = dedupe_readings(snapshot_readings(checked_snapshots(spread(raw), sensors)), "day")
+    rejects = snapshot_rejects(checked_snapshots(distinct_deliveries(raw), sensors))
     return readings.select(*READING_COLUMNS), rejects
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from meterflow.operators.readings import (
     SERIES,
-    dedupe_readings,
+    deduped_series,
     running_total,
-    with_previous,
-    with_series_position,
+    with_lagged_value,
+    with_previous_value,
 )
 from meterflow.schemas import CONTINUOUS_TYPE, DELTA_TYPE
 
@@ -73,11 +73,11 @@ def rolling_delta(df: DataFrame, n: int = 30) -> DataFrame:
     """After each reading, its value minus the value ``n - 1`` readings earlier.
 
     Readings with fewer than ``n - 1`` predecessors give no row.  The earlier
-    reading is joined by series position rather than taken with a window
-    ``lag``, so no task ever holds a whole series.
+    reading comes from a window inside the reading's day, or for a day's
+    first readings from a join on series position, so no task ever holds a
+    whole series.
     """
-    d = with_series_position(dedupe_readings(df))
-    d = with_previous(d, ["value"], lag=n - 1)
+    d = with_lagged_value(deduped_series(df), n - 1)
     return d.filter(F.col("prev_value").isNotNull()).select(
         "meter_id",
         "sensor",
@@ -90,8 +90,7 @@ def rolling_delta(df: DataFrame, n: int = 30) -> DataFrame:
 
 def register_resets(df: DataFrame) -> DataFrame:
     """Readings strictly below the previous reading of their series."""
-    d = with_series_position(dedupe_readings(df))
-    d = with_previous(d, ["value"])
+    d = with_previous_value(deduped_series(df))
     return d.filter(F.col("value") < F.col("prev_value")).select(
         "meter_id", "sensor", "created_at", F.col("prev_value").alias("previous_value"), "value"
     )
@@ -104,8 +103,7 @@ def continuous_registers(df: DataFrame) -> DataFrame:
     to the reading and to all later readings of the series, so continuous
     values never decrease and deltas over any span stay meaningful.
     """
-    d = with_series_position(dedupe_readings(df))
-    d = with_previous(d, ["value"])
+    d = with_previous_value(deduped_series(df))
     drop = F.when(F.col("value") < F.col("prev_value"), F.col("prev_value") - F.col("value")).otherwise(
         F.lit(0).cast(DELTA_TYPE)
     )

@@ -16,7 +16,7 @@ from meterflow.sources.tables import read_readings, read_snapshots, read_table,
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_snapshots(spark, table_path(data_dir, "meter_snapshots"))
+    return ingest.spread(read_snapshots(spark, table_path(data_dir, "meter_snapshots")))
 
 
 def _seconds_between(start, end):
@@ -142,14 +142,18 @@ def reported_tariff_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def tariff_mismatch(spark: SparkSession, data_dir: str, tz: str = "Europe/Amsterdam") -> DataFrame:
     """Per meter and local day, snapshots whose reported tariff disagrees with the calendar."""
     snaps = _one_per_snapshot(_snapshots(spark, data_dir))
-    snaps = with_tariff_code(snaps, name="_code").filter(F.col("_code").isin(1.0, 2.0))
+    snaps = with_tariff_code(snaps, name="_code")
     created = reading_time("polled_at", "landed_at")
-    reported = F.when(F.col("_code") == 1.0, F.lit("t1")).otherwise(F.lit("t2"))
+    reported = F.when(F.col("_code") == 1.0, F.lit("t1")).when(F.col("_code") == 2.0, F.lit("t2"))
+    # Conditional counts instead of a filter: a filter on the code would be pushed
+    # below the projection and re-parse the payload for every test it makes.
     return (
         snaps.withColumn("_at", created)
-        .withColumn("_mismatch", (reported != calendar_tariff_code("_at", tz)).cast("long"))
+        .withColumn("_reported", reported)
+        .withColumn("_mismatch", (F.col("_reported") != calendar_tariff_code("_at", tz)).cast("long"))
         .groupBy("meter_id", local_day("_at", tz).alias("day"))
-        .agg(F.count(F.lit(1)).alias("snapshots"), F.sum("_mismatch").alias("mismatches"))
+        .agg(F.count("_reported").alias("snapshots"), F.sum("_mismatch").alias("mismatches"))
+        .filter(F.col("snapshots") > 0)
     )
 
 

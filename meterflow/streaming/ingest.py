@@ -58,7 +58,7 @@ def stream_ingest(
 def rejects_batch(batch: DataFrame, rejects_table: str, sensors: Sequence[str]) -> None:
     """Quarantine the refused input of one micro-batch, skipping rejects already stored."""
     spark = batch.sparkSession
-    rejects = ingest.snapshot_rejects(ingest.checked_snapshots(ingest.distinct_deliveries(batch), sensors), sensors)
+    rejects = ingest.snapshot_rejects(ingest.checked_snapshots(ingest.distinct_deliveries(batch), sensors))
     store.append(store.stage(new_rejects(rejects, spark.table(rejects_table)), "stream-rejects"), rejects_table)
 
 
