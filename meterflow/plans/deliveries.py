@@ -211,3 +211,50 @@ SELECT coalesce(d.meter_id, s.meter_id) AS meter_id, coalesce(d.day, s.day) AS d
        coalesce(d.delivered, 0) AS delivered, coalesce(s.stored, 0) AS stored
 FROM d FULL OUTER JOIN s ON d.meter_id = s.meter_id AND d.day = s.day
 """
+
+# Validation of each configured sensor value, stated in DuckDB's JSON functions.
+_CHECKED_VALUES = """
+WITH d AS (
+  SELECT meter_id, seq, polled_at, payload, min(landed_at) AS landed_at FROM meter_snapshots GROUP BY ALL
+), p AS (
+  SELECT *, coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) END = 'OBJECT', false) AS ok FROM d
+), k AS (
+  SELECT *, CASE WHEN NOT ok THEN NULL
+                 WHEN json_type(payload, '$.active_power_w') IS NULL THEN 'active_power_w'
+                 WHEN json_type(payload, '$.total_power_import_t1_kwh') IS NULL THEN 'total_power_import_t1_kwh'
+                 WHEN json_type(payload, '$.total_power_import_t2_kwh') IS NULL THEN 'total_power_import_t2_kwh'
+                 WHEN json_type(payload, '$.total_gas_m3') IS NULL THEN 'total_gas_m3' END AS missing
+  FROM p
+), v AS (
+  SELECT k.meter_id, k.seq, k.polled_at, k.landed_at, s.sensor,
+         CASE WHEN k.ok THEN json_type(k.payload, '$.' || s.sensor) END AS t,
+         CASE WHEN k.ok THEN json_extract_string(k.payload, '$.' || s.sensor) END AS raw
+  FROM k, (VALUES ('active_power_w'), ('total_power_import_t1_kwh'), ('total_power_import_t2_kwh'), ('total_gas_m3')) s(sensor)
+  WHERE k.ok AND k.missing IS NULL
+), rejects AS (
+  SELECT meter_id, seq, polled_at, CAST(NULL AS VARCHAR) AS sensor, payload AS raw_value, 'malformed_json' AS reason, landed_at
+  FROM k WHERE NOT ok
+  UNION ALL
+  SELECT meter_id, seq, polled_at, missing, NULL, 'missing_key', landed_at FROM k WHERE ok AND missing IS NOT NULL
+  UNION ALL
+  SELECT meter_id, seq, polled_at, sensor, raw, reason, landed_at FROM (
+    SELECT *, CASE
+      WHEN t = 'NULL' THEN 'null_value'
+      WHEN t IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'UHUGEINT', 'DOUBLE') THEN
+        CASE WHEN try_cast(raw AS DECIMAL(10,3)) IS NULL THEN 'out_of_range' END
+      WHEN t = 'VARCHAR' THEN
+        CASE WHEN NOT regexp_full_match(raw, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN 'not_numeric'
+             WHEN try_cast(raw AS DECIMAL(10,3)) IS NULL THEN 'out_of_range' END
+      ELSE 'not_numeric' END AS reason
+    FROM v
+  ) WHERE reason IS NOT NULL
+)
+"""
+
+SNAPSHOT_REJECTS_SQL = _CHECKED_VALUES + """
+SELECT meter_id, seq, polled_at, sensor, raw_value, reason FROM rejects
+"""
+
+REJECT_COUNTS_BY_REASON_SQL = _CHECKED_VALUES + """
+SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, reason, count(*) AS rejects FROM rejects GROUP BY ALL
+"""
