@@ -26,9 +26,13 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "meter_readings")
 
 
-def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Landed raw snapshots, read with the fixed snapshot schema."""
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+def read_snapshots(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Landed raw snapshots, read with the fixed snapshot schema.
+
+    ``fmt`` is ``parquet`` or ``json`` (JSON lines with the same fields,
+    the payload as a JSON string).
+    """
+    return spark.read.schema(SNAPSHOT_SCHEMA).format(fmt).load(path)
 
 
 def scan_readings(spark: SparkSession, path: str, first_day=None, last_day=None) -> DataFrame:
