@@ -9,7 +9,7 @@ from meterflow.functions.calendar import calendar_tariff, local_day
 from meterflow.functions.power import DEFAULT_THRESHOLD_KW
 from meterflow.operators import episodes, reports
 from meterflow.operators.readings import dedupe_readings
-from meterflow.schemas import GAS, POWER, T1
+from meterflow.schemas import POWER, T1
 from meterflow.sources.tables import read_readings, read_table
 
 # Report instants used on the bundled history.

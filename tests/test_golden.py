@@ -1,4 +1,8 @@
-"""Hand-built boundary cases for ingest, thresholds, tariffs, usage, ranges and days."""
+"""Hand-built boundary cases for ingest, thresholds, tariffs, usage, ranges and days.
+
+All snapshots and readings here are made up for the test, including the
+deliberately broken payloads.
+"""
 
 from __future__ import annotations
 

@@ -8,7 +8,6 @@ import uuid
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from meterflow.plans import ingest, maintenance
 from meterflow.schemas import OUTBOX_SCHEMA, READINGS_SCHEMA, SNAPSHOT_SCHEMA
@@ -24,6 +23,9 @@ def db(spark, scratch_dir):
     return name
 
 
+# Snapshots, readings and messages below are made up for the test.
+
+
 def payload(power, t1=1.0, t2=2.0, gas=3.0):
     return json.dumps(
         {"active_power_w": power, "total_power_import_t1_kwh": t1, "total_power_import_t2_kwh": t2, "total_gas_m3": gas}
