@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.calendar import day_end, local_day
+from meterflow.functions.calendar import calendar_tariff, day_end, local_day, quarter_end_boundary
 from meterflow.functions.power import (
     CHANNEL_DAILY_STATS,
     CHANNEL_POWER_CONSUMED,
@@ -21,8 +21,8 @@ from meterflow.functions.power import (
     watts_to_kw_decimal,
 )
 from meterflow.operators import ranges, series
-from meterflow.operators.readings import filter_sensors
-from meterflow.schemas import GAS, OUTBOX_COLUMNS, POWER
+from meterflow.operators.readings import deduped_series, filter_sensors, with_series_position
+from meterflow.schemas import GAS, OUTBOX_COLUMNS, POWER, REGISTERS
 
 
 def _ts(value) -> Column:
@@ -120,15 +120,11 @@ def usage_reports_backfill(readings: DataFrame, tz: str = "UTC", n: int = 30) ->
     roll-ups (one row per series and boundary), and the ``n``-th newest by
     an equi-join on series position ``p - n + 1``.
     """
-    from meterflow.functions.calendar import calendar_tariff, quarter_end_boundary
-    from meterflow.operators.readings import dedupe_readings, with_series_position
-    from meterflow.schemas import REGISTERS
-
     boundaries = readings.select("meter_id", quarter_end_boundary("created_at").alias("b")).distinct()
     wanted = boundaries.select(
         "meter_id", "b", F.explode(F.array(calendar_tariff("b", tz), F.lit(GAS))).alias("sensor")
     )
-    regs = with_series_position(dedupe_readings(filter_sensors(readings, list(REGISTERS))))
+    regs = with_series_position(deduped_series(filter_sensors(readings, list(REGISTERS))))
     per_boundary = regs.groupBy("meter_id", "sensor", quarter_end_boundary("created_at").alias("b")).agg(
         F.max("pos").alias("p")
     )
