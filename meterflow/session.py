@@ -49,9 +49,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``meterflow`` importable in executor Python workers.
 
     Jobs that run Python on executors (pandas state functions) call this
-    once per session; it zips the package into the checkpoint folder and
-    adds it with ``addPyFile``, as ``spark-submit --py-files`` would.
+    once per session: the package is zipped in memory, written to the shared
+    checkpoint folder through the Hadoop file system, and added with
+    ``addPyFile``, as ``spark-submit --py-files`` would.
     """
+    import io
     import os
     import uuid
     import zipfile
@@ -60,13 +62,20 @@ def ship_package(spark: SparkSession) -> None:
     if id(sc) in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{checkpoint_dir(spark).rstrip('/')}/meterflow-{uuid.uuid4().hex}.zip"
-    local = target[len("file:") :] if target.startswith("file:") else target
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(local)
+    target = f"{checkpoint_dir(spark).rstrip('/')}/meterflow-{uuid.uuid4().hex}.zip"
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(id(sc))
