@@ -163,3 +163,21 @@ def test_scan_reads_only_partitions_in_range(spark, db):
     assert "PartitionFilters" in plan and "day" in plan
     files = df.inputFiles()
     assert files and all(any(f"day=2026-03-0{d}" in f for d in (2, 3, 4)) for f in files)
+
+
+def test_quarantine_writes_rejects_once(spark, db, scratch_dir):
+    t0 = dt.datetime(2026, 3, 1, 10, 0, 0, tzinfo=UTC)
+    snaps = [
+        (1, 1, t0, t0, "{bad"),
+        (1, 1, t0, t0 + dt.timedelta(hours=2), "{bad"),  # the same delivery landed again
+        (1, 2, t0, t0, payload(None)),
+        (1, 3, None, t0, payload(5)),
+    ]
+    path = snapshot_files(spark, scratch_dir, snaps)
+    table = f"{db}.rejects"
+    first = ingest.quarantine_snapshots(spark, path, table).collect()
+    assert sorted(r["reason"] for r in first) == ["malformed_json", "null_value"]
+    ingest.quarantine_snapshots(spark, path, table)
+    spark.catalog.refreshTable(table)
+    assert sorted(r["reason"] for r in spark.table(table).collect()) == ["malformed_json", "null_value"]
+    assert store.list_days(spark, table) == [dt.date(2026, 3, 1)]
