@@ -33,8 +33,12 @@ def reading_time(polled_at, fallback=None) -> Column:
 
 
 def local_time(ts, tz) -> Column:
-    """Wall-clock time of instant ``ts`` in zone ``tz`` (timestamp_ntz)."""
-    return F.convert_timezone(F.lit("UTC"), _zone(tz), _col(ts).cast("timestamp_ntz"))
+    """Wall-clock time of instant ``ts`` in zone ``tz`` (timestamp_ntz).
+
+    The instant is first rendered in the session zone and converted from it,
+    so the result does not depend on the session zone.
+    """
+    return F.convert_timezone(F.current_timezone(), _zone(tz), _col(ts).cast("timestamp_ntz"))
 
 
 def local_day(ts, tz="UTC") -> Column:
@@ -47,7 +51,7 @@ def local_day(ts, tz="UTC") -> Column:
 def day_start(day, tz="UTC") -> Column:
     """Instant of the local midnight that starts ``day`` in ``tz``."""
     ntz = _col(day).cast("timestamp_ntz")
-    return F.convert_timezone(_zone(tz), F.lit("UTC"), ntz).cast("timestamp")
+    return F.convert_timezone(_zone(tz), F.current_timezone(), ntz).cast("timestamp")
 
 
 def day_end(day, tz="UTC") -> Column:
