@@ -66,7 +66,7 @@ def _next_candidate(cands: DataFrame, cooldown_us: int) -> DataFrame:
     return nxt.select("meter_id", "idx", F.when(F.col("nxt") <= F.col("total"), F.col("nxt")).alias("nxt"))
 
 
-def warning_cooldown(candidates: DataFrame, cooldown_minutes: int = 15, stage=None) -> DataFrame:
+def warning_cooldown(candidates: DataFrame, cooldown_minutes: int = 15, stage=None, discard=None) -> DataFrame:
     """Candidates that are sent under a per-meter cooldown.
 
     The first candidate of a meter is sent; a later one is sent when it is
@@ -77,9 +77,11 @@ def warning_cooldown(candidates: DataFrame, cooldown_minutes: int = 15, stage=No
     ahead and squares the jump table, so the number of rounds grows with the
     logarithm of the longest chain of warnings, and every round is a pair of
     equi-joins on (meter, index).  ``stage`` materializes each round's
-    tables to cut the lineage (default: ``DataFrame.checkpoint``).
+    tables to cut the lineage (default: ``DataFrame.checkpoint``) and
+    ``discard`` releases a round's tables once the next round is staged.
     """
     stage = stage or (lambda df: df.checkpoint(eager=True))
+    discard = discard or (lambda df: None)
     cooldown_us = cooldown_minutes * 60 * 1_000_000
     cands = with_series_position(candidates, "idx", METER)
     cands = stage(cands)
@@ -97,12 +99,17 @@ def warning_cooldown(candidates: DataFrame, cooldown_minutes: int = 15, stage=No
         grown = stage(reached.unionByName(step).distinct())
         new_size = grown.count()
         if new_size == size:
+            discard(grown)
             break
+        discard(reached)
         reached, size = grown, new_size
         a, b = jumps.alias("a"), jumps.alias("b")
-        jumps = stage(
+        squared = stage(
             a.join(b, (F.col("a.meter_id") == F.col("b.meter_id")) & (F.col("a.nxt") == F.col("b.idx"))).select(
                 F.col("a.meter_id").alias("meter_id"), F.col("a.idx").alias("idx"), F.col("b.nxt").alias("nxt")
             )
         )
+        discard(jumps)
+        jumps = squared
+    discard(jumps)
     return cands.join(reached, ["meter_id", "idx"], "left_semi").drop("idx")

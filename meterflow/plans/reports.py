@@ -113,11 +113,14 @@ def warning_cooldown(
     cooldown_minutes: int = 15,
 ) -> DataFrame:
     """Power warnings over all history with a cooldown: none within ``cooldown`` of the last one sent."""
-    from meterflow.sources.store import stage
+    from meterflow.sources.store import discard, stage
 
     high = _high_power(spark, data_dir, threshold_kw).filter(F.col("high"))
     sent = episodes.warning_cooldown(
-        high.select("meter_id", "created_at", "seq", "kw"), cooldown_minutes, lambda df: stage(df, "cooldown")
+        high.select("meter_id", "created_at", "seq", "kw"),
+        cooldown_minutes,
+        lambda df: stage(df, "cooldown"),
+        discard,
     )
     return sent.select("meter_id", F.col("created_at").alias("reported_at"), "kw")
 

@@ -103,9 +103,27 @@ def drop_days(spark: SparkSession, table: str, days: Iterable[dt.date]) -> list[
     return days
 
 
+_STAGED: dict[int, str] = {}
+
+
 def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     """Materialize ``df`` as Parquet under the checkpoint folder and read it back."""
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/meterflow-{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    staged = spark.read.parquet(path)
+    _STAGED[id(staged)] = path
+    return staged
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the folder ``stage`` wrote for ``df`` in this run; other DataFrames are left alone.
+
+    Call it only once nothing will read ``df`` again.
+    """
+    path = _STAGED.pop(id(df), None)
+    if path is None:
+        return
+    jvm = df.sparkSession._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(hpath, True)

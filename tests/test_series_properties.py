@@ -120,7 +120,8 @@ def test_episodes_match_brute_force(spark):
     assert got == expected
 
 
-def test_cooldown_matches_brute_force(spark):
+@pytest.mark.parametrize("staged", [False, True])
+def test_cooldown_matches_brute_force(spark, staged):
     rows = power_rows(seed=11, readings=900)
     df = spark.createDataFrame(rows, READINGS_SCHEMA)
     cands = (
@@ -129,7 +130,13 @@ def test_cooldown_matches_brute_force(spark):
         .select("meter_id", "created_at", "seq", "kw")
         .repartition(4)
     )
-    got = {(r["meter_id"], r["created_at"]) for r in episodes.warning_cooldown(cands, 15).collect()}
+    if staged:
+        from meterflow.sources.store import discard, stage
+
+        sent = episodes.warning_cooldown(cands, 15, lambda df: stage(df, "cooldown-test"), discard)
+    else:
+        sent = episodes.warning_cooldown(cands, 15)
+    got = {(r["meter_id"], r["created_at"]) for r in sent.collect()}
     expected = set()
     for m in {r[0] for r in rows}:
         last = None
