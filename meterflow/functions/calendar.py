@@ -42,9 +42,7 @@ def local_time(ts, tz) -> Column:
 
 
 def local_day(ts, tz="UTC") -> Column:
-    """Calendar date of instant ``ts`` in zone ``tz``."""
-    if isinstance(tz, str) and tz.upper() == "UTC":
-        return F.to_date(_col(ts))
+    """Calendar date of instant ``ts`` in zone ``tz`` (whatever the session zone)."""
     return F.to_date(local_time(ts, tz))
 
 
@@ -77,6 +75,12 @@ def quarter_end_boundary(ts) -> Column:
     return F.timestamp_micros(F.ceil(micros / step) * step)
 
 
+def hour_start(ts) -> Column:
+    """Start of the UTC hour holding ``ts``."""
+    step = 3600 * 1_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / step) * step)
+
+
 def month_start(ts) -> Column:
     """First day of the UTC calendar month of ``ts``."""
     return F.trunc(F.to_date(_col(ts)), "month")
