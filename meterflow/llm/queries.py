@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterflow.llm import mixing, sharding, simhash, urls
+from meterflow.llm import mixing, sharding, simhash, substrings, urls
 from meterflow.sources.tables import read_table
 
 # Example rules: a host with its subdomains, the start of the path, and the verdict.
@@ -35,3 +36,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict of the example rules on every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return urls.judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words removed from every document as repeats of 20 words or more, and a digest of the rest."""
+    kept = substrings.without_repeats(read_table(spark, data_dir, "documents"), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
