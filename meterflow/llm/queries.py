@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import mixing, sharding, simhash, substrings, urls
+from meterflow.llm import mixing, sharding, simhash, substrings, suffixes, urls
 from meterflow.sources.tables import read_table
 
 # Example rules: a host with its subdomains, the start of the path, and the verdict.
@@ -42,3 +42,8 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words removed from every document as repeats of 20 words or more, and a digest of the rest."""
     kept = substrings.without_repeats(read_table(spark, data_dir, "documents"), window=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that also occur in an earlier document."""
+    return suffixes.repeated_passages(read_table(spark, data_dir, "documents"), min_words=50)

@@ -8,11 +8,6 @@ other place; so only around blocks with a foreign hit can anything repeat.
 Hits are then extended: all full windows around them are compared, and of equal
 windows all but the first in the corpus are removed.  Together they cover the
 maximal exact repeats.
-
-Probes and windows are 64-bit hashes of word sequences; probes travel with half
-of their bits, and a chance hit among these only means one more comparison.
-Repeats within a group of documents are settled there, so a passage that a
-third of the corpus shares is sent on once from each group.
 """
 
 from __future__ import annotations
@@ -22,20 +17,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.packing import group_count, grouped_texts, in_order, pack, unpack
-from meterflow.llm.words import split_words, window_hashes, word_hashes
+from meterflow.llm.packing import group_count, grouped_texts, in_order, unpack
+from meterflow.llm.passages import ROW, WORD, earlier_windows, repeated_heads
+from meterflow.llm.words import split_words
 from meterflow.session import ship_package
 
-ROW = 32  # A place is the document's number in its group, shifted by this, plus a word's number.
-
-
-def _places(row: int, words: np.ndarray) -> np.ndarray:
-    return (row << ROW) + words.astype(np.int64)
-
-
-def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
-    return np.concatenate(parts).astype(kind, copy=False) if parts else np.zeros(0, kind)
-
 
 def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """Every document without the words that repeat an earlier passage.
@@ -50,77 +36,11 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     if window % 2:
         raise ValueError("window must be even")
     ship_package(docs.sparkSession)
-    block, groups = window // 2, group_count(docs)
+    groups = group_count(docs)
     texts = grouped_texts(docs, groups)
 
-    def probe(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        """Block and probe hashes, by the bucket in which they meet."""
-        probes, blocks, places = [], [], []
-        for row, text in enumerate(in_order(group)["text"]):
-            rolling = window_hashes(word_hashes(text), block)
-            probes.append(rolling)
-            blocks.append(rolling[::block])
-            places.append(_places(row, np.arange(0, len(rolling), block)))
-        values, times = np.unique(_joined(probes, np.uint64), return_counts=True)
-        blocks, places = _joined(blocks, np.uint64), _joined(places, np.int64)
-        here = times[np.searchsorted(values, blocks)] > 1
-        values = np.repeat(values, np.minimum(times, 2))
-        out = [
-            pack(bucket(values), "bucket", probes=values.astype(np.uint32)),
-            pack(bucket(blocks[~here]), "bucket", blocks=blocks[~here].astype(np.uint32), places=places[~here]),
-            pd.DataFrame({"bucket": [key[0]], "settled": [places[here].tobytes()]}),
-        ]
-        return pd.concat(out).assign(home=key[0])[["bucket", "home", "probes", "blocks", "places", "settled"]]
-
-    def bucket(hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> np.uint64(32)) % np.uint64(groups)).astype(np.int32)
-
-    def hit(rows: pd.DataFrame) -> pd.DataFrame:
-        """Places of blocks whose words occur twice or more, by document group."""
-        values, times = np.unique(unpack(rows["probes"], np.uint32), return_counts=True)
-        repeated = values[times > 1]
-        found = []
-        for home, blocks, places, settled in rows[["home", "blocks", "places", "settled"]].itertuples(index=False):
-            if blocks:
-                places = np.frombuffer(places, np.int64)[np.isin(np.frombuffer(blocks, np.uint32), repeated)].tobytes()
-            found += [(home, p) for p in (places, settled) if p]
-        return pd.DataFrame(found, columns=["home", "places"])
-
-    def extend(key: tuple, group: pd.DataFrame, hits: pd.DataFrame) -> pd.DataFrame:
-        """Full windows around hits: the first of equal ones in the group, and the places of the rest."""
-        places = np.sort(unpack(hits["places"], np.int64))
-        group = in_order(group)
-        bounds = np.searchsorted(places, np.arange(len(group) + 1) << ROW)
-        hashes, starts, ids = [], [], []
-        for row in np.flatnonzero(np.diff(bounds)):
-            windows = window_hashes(word_hashes(group["text"][row]), window)
-            if len(windows):
-                at = places[bounds[row] : bounds[row + 1]] & ((1 << ROW) - 1)
-                near = np.zeros(len(windows), bool)
-                near[np.clip(at[:, None] - np.arange(window - block + 1), 0, len(windows) - 1)] = True
-                near = np.flatnonzero(near)
-                hashes.append(windows[near])
-                starts.append(_places(row, near))
-                ids.append(np.full(len(near), group["id"][row]))
-        hashes, starts, ids = _joined(hashes, np.uint64), _joined(starts, np.int64), _joined(ids, np.int64)
-        _, first = np.unique(hashes, return_index=True)
-        later = np.ones(len(hashes), bool)
-        later[first] = False
-        out = [
-            pack(bucket(hashes[first]), "bucket", windows=hashes[first], places=starts[first], ids=ids[first]),
-            pd.DataFrame({"bucket": [key[0]], "settled": [starts[later].tobytes()]}),
-        ]
-        return pd.concat(out).assign(home=key[0])[["bucket", "home", "windows", "places", "ids", "settled"]]
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        """Places of windows that start earlier elsewhere, by document group."""
-        sent = rows[rows["windows"].notna()]
-        windows, places, ids = unpack(sent["windows"], np.uint64), unpack(sent["places"], np.int64), unpack(sent["ids"], np.int64)
-        homes = np.repeat(sent["home"].to_numpy(np.int32), [len(w) // 8 for w in sent["windows"]])
-        order = np.lexsort((places, homes, ids, windows))
-        later = order[1:][windows[order[1:]] == windows[order[:-1]]]
-        settled = rows.loc[rows["settled"].notna(), ["home", "settled"]].rename(columns={"settled": "places"})
-        return pd.concat([pack(homes[later], "home", places=places[later]), settled])[["home", "places"]]
+    def blocks(rolling: np.ndarray) -> np.ndarray:
+        return np.arange(0, len(rolling), window // 2)
 
     def remove(group: pd.DataFrame, repeats: pd.DataFrame) -> pd.DataFrame:
         places = np.sort(unpack(repeats["places"], np.int64))
@@ -130,7 +50,7 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         for row, text in enumerate(group["text"]):
             found = split_words(text)
             total.append(len(found))
-            starts = places[bounds[row] : bounds[row + 1]] & ((1 << ROW) - 1)
+            starts = places[bounds[row] : bounds[row + 1]] & WORD
             if len(starts):
                 edges = np.zeros(len(found) + 1, np.int64)
                 edges[starts] += 1
@@ -140,14 +60,9 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
             kept.append(b" ".join(found))
         return pd.DataFrame({"id": group["id"], "has_id": group["has_id"], "n_words": total, "n_removed": removed, "kept": kept})
 
-    by_home = texts.groupBy("home")
-    asked = by_home.applyInPandas(probe, "bucket int, home int, probes binary, blocks binary, places binary, settled binary")
-    hits = asked.groupBy("bucket").applyInPandas(hit, "home int, places binary")
-    near = by_home.cogroup(hits.groupBy("home")).applyInPandas(
-        extend, "bucket int, home int, windows binary, places binary, ids binary, settled binary"
-    )
-    repeats = near.groupBy("bucket").applyInPandas(compare, "home int, places binary")
-    kept = by_home.cogroup(repeats.groupBy("home")).applyInPandas(
+    hits = repeated_heads(texts, groups, window // 2, blocks, probes=True)
+    repeats = earlier_windows(texts, hits, groups, window, window // 2).select("home", "places")
+    kept = texts.groupBy("home").cogroup(repeats.groupBy("home")).applyInPandas(
         remove, "id long, has_id boolean, n_words long, n_removed long, kept binary"
     )
     return kept.select(F.when(F.col("has_id"), F.col("id")).alias("doc_id"), "n_words", "n_removed", F.col("kept").cast("string").alias("kept_text"))
