@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+import weakref
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: instants are rendered in UTC, adaptive
-# execution re-plans shuffles at run time and splits skewed partitions.
+# execution re-plans shuffles at run time and splits skewed partitions, and
+# batches sent to Python stay small where rows hold whole texts.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -13,6 +18,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
@@ -27,7 +33,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or stage rows before a write keep their files
-    there, so the folder must be reachable from every executor.
+    there, so the folder must be reachable from every executor.  A session in
+    local mode that names no folder gets a new temporary one.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
@@ -35,6 +42,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if path:
             spark.sparkContext.setCheckpointDir(path)
             path = spark.sparkContext.getCheckpointDir()
+    if not path and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meterflow-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
@@ -42,7 +52,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: weakref.WeakSet = weakref.WeakSet()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -59,7 +69,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     buffer = io.BytesIO()
@@ -78,4 +88,4 @@ def ship_package(spark: SparkSession) -> None:
     finally:
         out.close()
     sc.addPyFile(target)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc)
