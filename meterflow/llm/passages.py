@@ -66,12 +66,12 @@ def repeated_heads(texts: DataFrame, groups: int, length: int, chosen: Callable[
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         values = np.sort(unpack(rows["probes"], np.uint32))
         repeated = np.unique(values[1:][values[1:] == values[:-1]])
-        found = []
-        for home, heads, places, settled in rows[["home", "heads", "places", "settled"]].itertuples(index=False):
-            if heads:
-                places = np.frombuffer(places, np.int64)[np.isin(np.frombuffer(heads, np.uint32), repeated)].tobytes()
-            found += [(home, p) for p in (places, settled) if p]
-        return pd.DataFrame(found, columns=["home", "places"])
+        asked = rows[rows["heads"].notna()]
+        heads, places = unpack(asked["heads"], np.uint32), unpack(asked["places"], np.int64)
+        homes = np.repeat(asked["home"].to_numpy(np.int32), [len(h) // 4 for h in asked["heads"]])
+        hit = np.isin(heads, repeated)
+        settled = rows.loc[rows["settled"].notna(), ["home", "settled"]].rename(columns={"settled": "places"})
+        return pd.concat([pack(homes[hit], "home", places=places[hit]), settled])[["home", "places"]]
 
     sent = texts.groupBy("home").applyInPandas(head, "bucket int, home int, probes binary, heads binary, places binary, settled binary")
     return sent.groupBy("bucket").applyInPandas(meet, "home int, places binary")
