@@ -1,8 +1,9 @@
 """Arrays packed into few rows, so that billions of small records shuffle without a row each.
 
 Documents are dealt into groups by hash, and records of a group that go to the
-same place share a row.  There are ``GROUPS_PER_PARTITION`` groups for each of
-the session's shuffle partitions: a task holds one group at a time.
+same place share a row.  There are as many groups as the session has shuffle
+partitions, and a task holds one group at a time: set
+``spark.sql.shuffle.partitions`` so that a partition has some ten megabytes of text.
 """
 
 from __future__ import annotations
@@ -12,13 +13,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GROUPS_PER_PARTITION = 4
 # Orders documents without an id after all others.
 NO_ID = 2**63 - 1
 
 
 def group_count(df: DataFrame) -> int:
-    return GROUPS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def grouped_texts(docs: DataFrame, groups: int) -> DataFrame:
