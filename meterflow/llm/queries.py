@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import decontamination, mixing, sharding, simhash, substrings, suffixes, urls
+from meterflow.llm import decontamination, mixing, quality, sharding, simhash, substrings, suffixes, urls
 from meterflow.sources.tables import read_table
 
 # Example rules: a host with its subdomains, the start of the path, and the verdict.
@@ -52,3 +52,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents, with up to a fifth of their words edited."""
     return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), similarity=0.8)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, and whether to keep it."""
+    return quality.score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
