@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from meterflow.insights.daily import meter_day_usage
 
 MAD_SCALE = 1.4826
+# Spread below this (in kWh, m3 or typical days) says nothing; without a floor an idle house could never leak.
+LEAST_SPREAD = 0.1
 
 
 def _robust_z(
@@ -32,8 +34,7 @@ def _robust_z(
     dev = df.join(med, keys).withColumn("_dev", F.abs(x - F.col("_med")))
     mad = dev.groupBy(*keys).agg(F.percentile_approx("_dev", 0.5, accuracy).alias("_mad"))
     scored = dev.join(mad, keys)
-    z = (x - F.col("_med")) / (F.lit(MAD_SCALE) * F.col("_mad"))
-    z = F.when(F.col("_mad") > 0, z).when(x == F.col("_med"), F.lit(0.0))
+    z = (x - F.col("_med")) / (F.lit(MAD_SCALE) * F.greatest("_mad", F.lit(LEAST_SPREAD)))
     scored = scored.withColumn(name, z)
     if median_as:
         scored = scored.withColumnRenamed("_med", median_as)

@@ -21,28 +21,32 @@ FEATURES = ("lag0", "lag1", "lag6", "mean7")
 
 
 def daily_features(readings: DataFrame) -> DataFrame:
-    """Per meter-day: usage, lag features and the next day's usage as labels."""
+    """Per meter-day: usage, lag features and the next calendar day's usage as labels.
+
+    A day on which a register went back (a reset or an exchanged meter) has no
+    usable figure: it is no label, and the days before it stand in as features.
+    """
     daily = meter_day_usage(readings).select(
         "meter_id",
         "day",
-        F.coalesce(F.col("import_kwh").cast("double"), F.lit(0.0)).alias("import_kwh"),
-        F.coalesce(F.col("gas_m3").cast("double"), F.lit(0.0)).alias("gas_m3"),
+        *[
+            F.when(F.coalesce(q, F.lit(0)) >= 0, F.coalesce(F.col(q).cast("double"), F.lit(0.0))).alias(q)
+            for q in ("import_kwh", "gas_m3")
+        ],
     )
     w = Window.partitionBy("meter_id").orderBy("day")
     last7 = w.rowsBetween(-6, 0)
     out = daily
     for q in ("import_kwh", "gas_m3"):
         out = (
-            out.withColumn(f"{q}_lag0", F.col(q))
-            .withColumn(f"{q}_lag1", F.coalesce(F.lag(q, 1).over(w), F.col(q)))
-            .withColumn(f"{q}_lag6", F.coalesce(F.lag(q, 6).over(w), F.col(q)))
-            .withColumn(f"{q}_mean7", F.avg(q).over(last7))
-            .withColumn(f"{q}_next", F.lead(q, 1).over(w))
+            out.withColumn(f"{q}_mean7", F.coalesce(F.avg(q).over(last7), F.lit(0.0)))
+            .withColumn(f"{q}_lag0", F.coalesce(q, f"{q}_mean7"))
+            .withColumn(f"{q}_lag1", F.coalesce(F.lag(q, 1).over(w), f"{q}_lag0"))
+            .withColumn(f"{q}_lag6", F.coalesce(F.lag(q, 6).over(w), f"{q}_lag0"))
+            .withColumn(f"{q}_next", F.when(F.lead("day", 1).over(w) == F.date_add("day", 1), F.lead(q, 1).over(w)))
         )
-    nxt_day = F.lead("day", 1).over(w)
     return (
-        out.withColumn("next_day", nxt_day)
-        .withColumn("target_day", F.date_add("day", 1))
+        out.withColumn("target_day", F.date_add("day", 1))
         .withColumn("dow", (F.dayofweek("target_day") - 1).cast("double"))
     )
 
@@ -57,7 +61,7 @@ def _model_input(df: DataFrame, q: str) -> DataFrame:
 def fit_and_predict(features: DataFrame, train_filter, predict_rows: DataFrame, q: str) -> DataFrame:
     """Fit a fleet-wide model for quantity ``q`` and predict it for ``predict_rows``."""
     train = features.filter(train_filter & F.col(f"{q}_next").isNotNull())
-    if train.limit(2).count() < 2:
+    if train.isEmpty():
         return predict_rows.withColumn(f"{q}_forecast", F.col(f"{q}_mean7"))
     both = _model_input(train.unionByName(predict_rows, allowMissingColumns=True), q)
     model = LinearRegression(featuresCol="features", labelCol=f"{q}_next", regParam=0.1, elasticNetParam=0.0)

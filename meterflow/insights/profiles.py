@@ -19,20 +19,20 @@ from meterflow.schemas import POWER
 
 
 def hourly_shape(readings: DataFrame, tz: str = "Europe/Amsterdam") -> DataFrame:
-    """One row per meter: ``h00..h23`` mean power per local hour over the meter's mean."""
+    """One row per meter: ``h00..h23`` mean power per local hour over the meter's mean absolute power."""
     power = dedupe_readings(filter_sensors(readings, POWER)).withColumn(
         "hour", F.hour(local_time("created_at", tz))
     )
     hourly = power.groupBy("meter_id", "hour").agg(F.avg(F.col("value").cast("double")).alias("w"))
     wide = hourly.groupBy("meter_id").pivot("hour", list(range(24))).agg(F.first("w"))
     cols = [str(h) for h in range(24)]
-    mean = sum(F.coalesce(F.col(c), F.lit(0.0)) for c in cols) / F.lit(24.0)
+    mean = sum(F.abs(F.coalesce(F.col(c), F.lit(0.0))) for c in cols) / F.lit(24.0)
     shaped = wide.withColumn("_mean", mean)
     return shaped.select(
         "meter_id",
         *[
             F.coalesce(
-                F.when(F.abs(F.col("_mean")) > 0, F.col(c) / F.col("_mean")), F.lit(1.0)
+                F.when(F.col("_mean") > 0, F.col(c) / F.col("_mean")), F.lit(1.0)
             ).alias(f"h{int(c):02d}")
             for c in cols
         ],
@@ -44,13 +44,11 @@ def load_profile_clusters(readings: DataFrame, k: int = 4, tz: str = "Europe/Ams
     shapes = hourly_shape(readings, tz)
     hours = [f"h{h:02d}" for h in range(24)]
     vectors = VectorAssembler(inputCols=hours, outputCol="features").transform(shapes)
-    meters = vectors.count()
-    k = max(1, min(k, meters))
-    if meters <= 1:
+    if vectors.isEmpty():
         clustered = vectors.withColumn("prediction", F.lit(0))
     else:
-        model = KMeans(k=k, seed=seed, featuresCol="features").fit(vectors)
-        clustered = model.transform(vectors)
+        # The row solver also copes with fewer different shapes than clusters.
+        clustered = KMeans(k=k, seed=seed, featuresCol="features", solver="row").fit(vectors).transform(vectors)
     peak = F.greatest(*[F.col(h) for h in hours])
     peak_hour = F.array_position(F.array(*[F.col(h) for h in hours]), peak) - 1
     return clustered.select(

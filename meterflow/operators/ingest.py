@@ -148,9 +148,10 @@ def new_rows(
 ) -> DataFrame:
     """Incoming rows whose key is not stored yet.
 
-    The stored side is joined on ``day`` too, which equals the UTC date of
-    ``created_at`` on both sides; on a day-partitioned table Spark can then
-    prune the stored partitions to the incoming days.
+    The stored side is limited to the incoming days, a short list, so only their
+    partitions are read.  ``incoming`` is read twice: stage it if it is costly.
     """
+    days = [row["day"] for row in incoming.select("day").distinct().collect()]
+    stored = stored.where(F.col("day").isin(days))
     keys = [*key, "day"] if "day" not in key else list(key)
     return incoming.join(stored.select(*keys), keys, "left_anti")

@@ -26,11 +26,15 @@ def ingest_batch(batch: DataFrame, readings_table: str, rejects_table: str | Non
     """Ingest one micro-batch of snapshots, idempotently."""
     spark = batch.sparkSession
     readings, rejects = ingest.ingest(batch, sensors)
+    readings = store.stage(readings, "stream-incoming")
     fresh = store.stage(ingest.new_rows(readings, spark.table(readings_table)), "stream-ingest")
+    store.discard(readings)
     store.append(fresh, readings_table)
+    store.discard(fresh)
     if rejects_table:
         fresh_rejects = store.stage(new_rejects(rejects, spark.table(rejects_table)), "stream-rejects")
         store.append(fresh_rejects, rejects_table)
+        store.discard(fresh_rejects)
 
 
 def stream_ingest(
