@@ -29,7 +29,7 @@ from meterflow.llm.words import word_hashes
 from meterflow.session import ship_package
 
 ITEMS_PER_BLOCK = 20_000
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 300_000
 # Three sampled steps and 24 repetitions find all but about 0.5 % of the texts at
 # the allowed distance from an item, and nearly all that are closer.
 SAMPLED, REPETITIONS = 3, 24

@@ -33,7 +33,7 @@ from meterflow.sources.store import stage
 
 SEED = 42
 # Variants written out at once in a task, and fingerprints that begin alike.
-MAX_VARIANTS = 2_000_000
+MAX_VARIANTS = 500_000
 PER_PREFIX = 4096
 
 
