@@ -10,22 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.llm import decontamination, mixing, quality, sharding, simhash
+from meterflow.session import configure
 from meterflow.sources.store import discard, stage
 from meterflow.sources.tables import read_table
 
 
 def drop_bad_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
+    configure(spark)
     return quality.good_documents(docs, read_table(spark, data_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group whose SimHash fingerprints are at most 4 bits apart."""
+    configure(spark)
     return simhash.keep_one_of_each(docs, shingle=4, radius=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a benchmark item in them."""
+    configure(spark)
     return decontamination.without_leaks(docs, read_table(spark, data_dir, "benchmark"))
 
 

@@ -23,8 +23,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -150,6 +148,10 @@ def posteriors(counts: dict[int, int], known: dict[tuple[int, bool], int]) -> di
 
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[frozenset[str], np.ndarray, float]:
     """Abusive stems, feature weights and intercept of a scorer for these documents."""
+    # Imported here, so that tasks that only score texts go without.
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import SparseVector, VectorUDT
+
     ship_package(docs.sparkSession)
     labelled = stage(labelled_texts(docs, labels), "labelled")
     abusive = abusive_stems(labelled)
