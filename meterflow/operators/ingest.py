@@ -91,13 +91,17 @@ def snapshot_readings(checked: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_rejects(checked: DataFrame) -> DataFrame:
+def snapshot_rejects(raw: DataFrame, sensors: Sequence[str] = DEFAULT_SENSORS) -> DataFrame:
     """Refused snapshots (one row each) and refused values (one row per value).
 
     ``day`` is the UTC date of ``polled_at`` (of ``landed_at`` when null),
     the partition of the quarantine table; ``landed_at`` is kept for dating.
-    One pass over the exploded rows serves both kinds of reject.
+    One pass over the exploded rows serves both kinds of reject.  Deliveries
+    equal in meter, seq, poll time and payload count once, with their first
+    ``landed_at``; only refused input is shuffled for that, and a hash stands
+    for the payload.
     """
+    checked = checked_snapshots(raw.withColumn("payload_hash", F.xxhash64("payload")), sensors)
     rows = checked.withColumn("sensor", F.col("_x.sensor")).withColumn("v", F.col("_x.v"))
     rows = with_value_check(rows, "v")
     is_snapshot = F.col("_x.part") == "snapshot"
@@ -112,11 +116,12 @@ def snapshot_rejects(checked: DataFrame) -> DataFrame:
         sensor.alias("sensor"),
         raw_value.alias("raw_value"),
         reason.alias("reason"),
+        "payload_hash",
         "landed_at",
     )
-    return keep_where(rows, F.col("reason").isNotNull()).withColumn(
-        "day", F.to_date(F.coalesce("polled_at", "landed_at"))
-    )
+    refused = keep_where(rows, F.col("reason").isNotNull())
+    once = refused.groupBy(*[c for c in refused.columns if c != "landed_at"]).agg(F.min("landed_at").alias("landed_at"))
+    return once.drop("payload_hash").withColumn("day", F.to_date(F.coalesce("polled_at", "landed_at")))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -131,16 +136,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def distinct_deliveries(raw: DataFrame) -> DataFrame:
-    """One row per ``(meter_id, seq, polled_at, payload)``, with its first ``landed_at``."""
-    return raw.groupBy("meter_id", "seq", "polled_at", "payload").agg(F.min("landed_at").alias("landed_at"))
-
-
 def ingest(raw: DataFrame, sensors: Sequence[str] = DEFAULT_SENSORS) -> tuple[DataFrame, DataFrame]:
     """Validated readings (one per ``(meter_id, created_at, sensor)``, lowest seq) and rejects."""
     readings = dedupe_readings(snapshot_readings(checked_snapshots(spread(raw), sensors)), "day")
-    rejects = snapshot_rejects(checked_snapshots(distinct_deliveries(raw), sensors))
-    return readings.select(*READING_COLUMNS), rejects
+    return readings.select(*READING_COLUMNS), snapshot_rejects(raw, sensors)
 
 
 def new_rows(

@@ -30,7 +30,7 @@ def duplicate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
         raw.groupBy("meter_id", "seq", "polled_at")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
-            (F.countDistinct("payload") + F.max(F.col("payload").isNull().cast("int"))).alias("payloads"),
+            (F.countDistinct(F.sha2("payload", 256)) + F.max(F.col("payload").isNull().cast("int"))).alias("payloads"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
         )
@@ -126,29 +126,28 @@ def daily_ingest_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _one_per_snapshot(raw: DataFrame) -> DataFrame:
-    """One delivery per ``(meter_id, seq, polled_at)``: the first landed."""
-    w = Window.partitionBy("meter_id", "seq", "polled_at").orderBy("landed_at", "payload")
-    return raw.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") == 1).drop("_k")
+def _tariff_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``landed_at`` and ``code`` of each ``(meter_id, seq, polled_at)``: of its deliveries the first landed counts.
+
+    The code is read before the shuffle, so payloads don't travel.
+    """
+    codes = with_tariff_code(_snapshots(spark, data_dir), name="code")
+    first = codes.groupBy("meter_id", "seq", "polled_at").agg(F.min(F.struct("landed_at", "code")).alias("first"))
+    return first.select("meter_id", "seq", "polled_at", "first.landed_at", "first.code")
 
 
 def reported_tariff_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tariff each snapshot reports, read as off-peak ``t1`` or peak ``t2``."""
-    snaps = _one_per_snapshot(_snapshots(spark, data_dir))
-    snaps = with_tariff_code(snaps)
-    return snaps.select("meter_id", "seq", "polled_at", reported_tariff("tariff_code").alias("reported_tariff"))
+    snaps = _tariff_codes(spark, data_dir)
+    return snaps.select("meter_id", "seq", "polled_at", reported_tariff("code").alias("reported_tariff"))
 
 
 def tariff_mismatch(spark: SparkSession, data_dir: str, tz: str = "Europe/Amsterdam") -> DataFrame:
     """Per meter and local day, snapshots whose reported tariff disagrees with the calendar."""
-    snaps = _one_per_snapshot(_snapshots(spark, data_dir))
-    snaps = with_tariff_code(snaps, name="_code")
-    created = reading_time("polled_at", "landed_at")
-    reported = F.when(F.col("_code") == 1.0, F.lit("t1")).when(F.col("_code") == 2.0, F.lit("t2"))
-    # Conditional counts instead of a filter: a filter on the code would be pushed
-    # below the projection and re-parse the payload for every test it makes.
+    reported = F.when(F.col("code") == 1.0, F.lit("t1")).when(F.col("code") == 2.0, F.lit("t2"))
     return (
-        snaps.withColumn("_at", created)
+        _tariff_codes(spark, data_dir)
+        .withColumn("_at", reading_time("polled_at", "landed_at"))
         .withColumn("_reported", reported)
         .withColumn("_mismatch", (F.col("_reported") != calendar_tariff_code("_at", tz)).cast("long"))
         .groupBy("meter_id", local_day("_at", tz).alias("day"))
@@ -159,15 +158,13 @@ def tariff_mismatch(spark: SparkSession, data_dir: str, tz: str = "Europe/Amster
 
 def snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every refused snapshot and refused value among landed snapshots, with its reason."""
-    raw = ingest.distinct_deliveries(_snapshots(spark, data_dir))
-    rejects = ingest.snapshot_rejects(ingest.checked_snapshots(raw))
+    rejects = ingest.snapshot_rejects(_snapshots(spark, data_dir))
     return rejects.select("meter_id", "seq", "polled_at", "sensor", "raw_value", "reason")
 
 
 def reject_counts_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refused snapshots and values per UTC day of first landing and reason."""
-    raw = ingest.distinct_deliveries(_snapshots(spark, data_dir))
-    rejects = ingest.snapshot_rejects(ingest.checked_snapshots(raw))
+    rejects = ingest.snapshot_rejects(_snapshots(spark, data_dir))
     return rejects.groupBy(F.to_date("landed_at").alias("day"), "reason").agg(F.count(F.lit(1)).alias("rejects"))
 
 

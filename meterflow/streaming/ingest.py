@@ -32,9 +32,16 @@ def ingest_batch(batch: DataFrame, readings_table: str, rejects_table: str | Non
     store.append(fresh, readings_table)
     store.discard(fresh)
     if rejects_table:
-        fresh_rejects = store.stage(new_rejects(rejects, spark.table(rejects_table)), "stream-rejects")
-        store.append(fresh_rejects, rejects_table)
-        store.discard(fresh_rejects)
+        quarantine(rejects, rejects_table)
+
+
+def quarantine(rejects: DataFrame, rejects_table: str) -> None:
+    """Append the rejects that are not stored yet."""
+    rejects = store.stage(rejects, "stream-refused")
+    fresh = store.stage(new_rejects(rejects, rejects.sparkSession.table(rejects_table)), "stream-rejects")
+    store.discard(rejects)
+    store.append(fresh, rejects_table)
+    store.discard(fresh)
 
 
 def stream_ingest(
@@ -61,9 +68,7 @@ def stream_ingest(
 
 def rejects_batch(batch: DataFrame, rejects_table: str, sensors: Sequence[str]) -> None:
     """Quarantine the refused input of one micro-batch, skipping rejects already stored."""
-    spark = batch.sparkSession
-    rejects = ingest.snapshot_rejects(ingest.checked_snapshots(ingest.distinct_deliveries(batch), sensors))
-    store.append(store.stage(new_rejects(rejects, spark.table(rejects_table)), "stream-rejects"), rejects_table)
+    quarantine(ingest.snapshot_rejects(batch, sensors), rejects_table)
 
 
 def stream_rejects(

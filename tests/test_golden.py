@@ -240,6 +240,24 @@ def test_quarter_hour_usage(spark):
     assert got == {dt.datetime(2024, 1, 8, 10, 0): Decimal("0.290"), dt.datetime(2024, 1, 8, 10, 15): Decimal("0.010")}
 
 
+def test_quarter_hour_ends_with_repeated_keys(spark):
+    # At either end the lowest seq counts, then the lowest value.
+    at = [dt.datetime(2024, 1, 8, 10, m) for m in (0, 0, 5, 14, 14, 14)]
+    rows = [(1, seq, t, T2, Decimal(v), t.date()) for t, seq, v in zip(at, (2, 1, 3, 5, 4, 4), ("7", "9", "1", "50", "12", "11"))]
+    lone = [(2, seq, at[0], T2, Decimal(seq), at[0].date()) for seq in (1, 2)]
+    steps = register_steps(spark.createDataFrame(rows + lone, READINGS_SCHEMA)).collect()
+    assert [(r["meter_id"], r["usage"]) for r in steps] == [(1, Decimal("2.000"))]
+
+
+def test_rejects_are_shuffled_without_accepted_payloads(spark):
+    landed = snapshot(spark, ["{bad", "[]"])
+    _, rejects = ingest.ingest(landed.unionByName(landed))
+    plan = rejects._jdf.queryExecution().optimizedPlan().toString()
+    grouped = next(line for line in plan.splitlines() if "Aggregate" in line)
+    assert "payload_hash" in grouped and "payload#" not in grouped
+    assert sorted(r["raw_value"] for r in rejects.collect()) == ["[]", "{bad"]
+
+
 def test_daily_report_content(spark):
     out = reports.daily_report(usage_history(spark)).collect()
     assert [r["content"] for r in out] == [

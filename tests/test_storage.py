@@ -10,8 +10,9 @@ from decimal import Decimal
 import pytest
 
 from meterflow.plans import ingest, maintenance
-from meterflow.schemas import OUTBOX_SCHEMA, READINGS_SCHEMA, SNAPSHOT_SCHEMA
+from meterflow.schemas import DEFAULT_SENSORS, OUTBOX_SCHEMA, READINGS_SCHEMA, SNAPSHOT_SCHEMA
 from meterflow.sources import store
+from meterflow.streaming.ingest import ingest_batch
 
 UTC = dt.timezone.utc
 
@@ -140,6 +141,27 @@ def test_nightly_rollover_reports_then_expires(spark, db):
     assert spark.table(outbox).count() == 1
 
 
+def test_two_nights_of_local_days_give_whole_ranges(spark, db):
+    # Midnight in Amsterdam is 23:00 UTC in winter, within the partition of the day before.
+    times = [dt.datetime(2026, 1, d, h, 30) for d in (9, 10, 11) for h in (12, 22, 23)]
+    table = readings_table(spark, db, [reading(1, n, t, "total_gas_m3", str(n)) for n, t in enumerate(times)])
+    told = []
+    for today in ("2026-01-11", "2026-01-12"):
+        told += [r["content"] for r in maintenance.nightly_rollover(spark, table, f"{db}.outbox", today, "Europe/Amsterdam").collect()]
+    assert told == ['{"total_gas_m3":2.000}', '{"total_gas_m3":2.000}']
+    assert store.list_days(spark, table) == [dt.date(2026, 1, 11)]
+
+
+def test_copy_without_poll_time_is_refused_once(spark, db):
+    landed = dt.datetime(2026, 3, 1, 23, 0, tzinfo=UTC)
+    readings_table(spark, db, [])
+    store.create_rejects_table(spark, f"{db}.rejects")
+    for late in (0, 5, 30):
+        rows = [(1, 1, None, landed + dt.timedelta(hours=late), "{bad"), (1, 2, landed, landed + dt.timedelta(hours=late), "{bad")]
+        ingest_batch(spark.createDataFrame(rows, SNAPSHOT_SCHEMA), f"{db}.readings", f"{db}.rejects", DEFAULT_SENSORS)
+    assert sorted(r["seq"] for r in spark.table(f"{db}.rejects").collect()) == [1, 2]
+
+
 def test_upsert_daily_totals_replaces_rather_than_adds(spark, db):
     day1 = [reading(1, 1, dt.datetime(2026, 3, 1, 1, 0), "total_power_import_t1_kwh", "10"),
             reading(1, 2, dt.datetime(2026, 3, 1, 9, 0), "total_power_import_t1_kwh", "11")]
