@@ -31,6 +31,8 @@ from meterflow.sources.store import stage
 
 TRAINING_DOCUMENTS, LABELLED_DOCUMENTS = 20_000, 10_000
 FEATURES = 1 << 17
+# The training sample has a fixed size, and so its tasks a fixed number: each sends vectors of all weights.
+TRAINING_TASKS = 8
 STEM, LONGEST_STEM = 4, 8
 ROUNDS = 50
 # Prior belief that a vote falls on a good document, and how many corpora of evidence it is worth.
@@ -181,7 +183,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[frozenset[str], np.ndarray,
     rows = picked.select(vector(features("text")).alias("features"), bad.alias("bad"))
     sides = F.expr("array(struct(0D as label, bad as weight), struct(1D as label, 1 - bad as weight))")
     rows = rows.select("features", F.explode(sides).alias("side")).select("features", "side.label", "side.weight").where("weight > 0.001")
-    model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=40, standardization=False).fit(rows)
+    model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=40, standardization=False)
+    model = model.fit(stage(rows, "training").coalesce(TRAINING_TASKS))
     return abusive, model.coefficients.toArray(), model.intercept
 
 
