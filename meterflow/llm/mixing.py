@@ -51,17 +51,20 @@ def exponent_for(sources: DataFrame, max_repeats: float, min_entropy: float | No
     weights reach it.
     """
     low, high = 0.0, 1.0
+    if min_entropy is None:
+        # The smallest source is repeated most and the largest least, so these two decide.
+        smallest, largest = sources.agg(F.min("share"), F.max("share")).first()
+        for _ in range(STEPS):
+            middle = (low + high) / 2
+            repeats = (largest / smallest) ** (1 - middle)
+            low, high = (low, middle) if repeats <= max_repeats else (middle, high)
+        return high
     for _ in range(STEPS):
         middle = (low + high) / 2
         weight = F.pow("share", F.lit(middle))
-        most, least, total, logs = sources.agg(
-            F.max(weight / F.col("share")), F.min(weight / F.col("share")), F.sum(weight), F.sum(weight * F.log(weight))
-        ).first()
-        if min_entropy is None:
-            low, high = (low, middle) if most <= max_repeats * least else (middle, high)
-        else:
-            low, high = (middle, high) if math.log(total) - logs / total >= min_entropy else (low, middle)
-    return high if min_entropy is None else low
+        total, logs = sources.agg(F.sum(weight), F.sum(weight * F.log(weight))).first()
+        low, high = (middle, high) if math.log(total) - logs / total >= min_entropy else (low, middle)
+    return low
 
 
 def mixing_plan(drawn: DataFrame, max_repeats: float, min_entropy: float | None, budget: int | None) -> DataFrame:
@@ -130,6 +133,10 @@ def mix_schedule(
 
 def mix_documents(docs: DataFrame, max_repeats: float = 2.0, min_entropy: float | None = None) -> DataFrame:
     """The documents in target proportions: each at least once, those of small sources more often."""
-    drawn = _drawn(docs)
-    plan = mixing_plan(drawn.select("mix_source", "mix_slice", token_count(F.col("text")).alias("tokens")), max_repeats, min_entropy, None)
-    return _repeated(drawn, plan).select(*docs.columns)
+    plan = mixing_plan(
+        _drawn(docs).select("mix_source", "mix_slice", token_count(F.col("text")).alias("tokens")), max_repeats, min_entropy, None
+    )
+    # Packed, so that no column of the documents gets in the way of the plan's.
+    packed = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("document"))
+    drawn = _drawn(packed).select("document", "mix_source", "mix_slice", "mix_place")
+    return _repeated(drawn, plan).select("document.*")
