@@ -16,6 +16,8 @@ from meterflow.functions.calendar import reading_time
 from meterflow.functions.payload import (
     MALFORMED_JSON,
     MISSING_KEY,
+    value_of,
+    with_entries,
     with_payload,
     with_sensor_entries,
     with_value_check,
@@ -66,6 +68,32 @@ def checked_snapshots(raw: DataFrame, sensors: Sequence[str] = DEFAULT_SENSORS)
     )
 
 
+def configured_snapshots(raw: DataFrame, sensors: str) -> DataFrame:
+    """``checked_snapshots`` where every delivery has its own list of sensor names, in column ``sensors``."""
+    d = with_entries(with_payload(raw))
+    values = F.transform(sensors, lambda k: F.struct(k.alias("sensor"), value_of(F.col("_entries"), k).alias("v")))
+    d = d.withColumn("_vals", values)
+    missing = F.get(F.filter("_vals", lambda e: e["v"].isNull()), F.lit(0))["sensor"]
+    d = d.withColumn("missing_sensor", missing).withColumn(
+        "_refusal",
+        F.when(F.col("_v").isNull(), F.lit(MALFORMED_JSON)).when(F.col("missing_sensor").isNotNull(), F.lit(MISSING_KEY)),
+    )
+
+    def part(kind: str, sensor: Column, v: Column, text: Column) -> Column:
+        return F.struct(
+            F.lit(kind).alias("part"), sensor.alias("sensor"), v.alias("v"), F.col("_refusal").alias("refusal"), text.alias("raw")
+        )
+
+    none = F.lit(None).cast("string")
+    whole = part("snapshot", F.col("missing_sensor"), F.lit(None).cast("variant"), F.when(F.col("_refusal") == MALFORMED_JSON, F.col("payload")))
+    parts = F.concat(F.transform("_vals", lambda e: part("value", e["sensor"], e["v"], none)), F.array(whole))
+    return (
+        d.withColumn("created_at", reading_time("polled_at", "landed_at"))
+        .withColumn("_x", F.explode(parts))
+        .drop("_v", "_entries", "_vals", "_refusal", "missing_sensor", "payload", sensors)
+    )
+
+
 def sensor_rows(checked: DataFrame) -> DataFrame:
     """One validated row per configured sensor of every snapshot not refused whole."""
     rows = checked.filter((F.col("_x.part") == "value") & F.col("_x.refusal").isNull())
@@ -92,6 +120,15 @@ def snapshot_readings(checked: DataFrame) -> DataFrame:
 
 
 def snapshot_rejects(raw: DataFrame, sensors: Sequence[str] = DEFAULT_SENSORS) -> DataFrame:
+    """Refused snapshots and values of landed snapshots; see ``refused_input``."""
+    return refused_input(checked_snapshots(with_payload_hash(raw), sensors))
+
+
+def with_payload_hash(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("payload_hash", F.xxhash64("payload"))
+
+
+def refused_input(checked: DataFrame) -> DataFrame:
     """Refused snapshots (one row each) and refused values (one row per value).
 
     ``day`` is the UTC date of ``polled_at`` (of ``landed_at`` when null),
@@ -101,7 +138,6 @@ def snapshot_rejects(raw: DataFrame, sensors: Sequence[str] = DEFAULT_SENSORS) -
     ``landed_at``; only refused input is shuffled for that, and a hash stands
     for the payload.
     """
-    checked = checked_snapshots(raw.withColumn("payload_hash", F.xxhash64("payload")), sensors)
     rows = checked.withColumn("sensor", F.col("_x.sensor")).withColumn("v", F.col("_x.v"))
     rows = with_value_check(rows, "v")
     is_snapshot = F.col("_x.part") == "snapshot"
