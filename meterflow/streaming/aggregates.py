@@ -41,6 +41,7 @@ from meterflow.functions.power import (
     decimal_text,
 )
 from meterflow.operators.readings import SERIES
+from meterflow.plans.maintenance import write_notifications
 from meterflow.schemas import DELTA_TYPE, GAS, REGISTERS, SUM_TYPE, T1, T2
 from meterflow.session import ship_package
 from meterflow.sources import store
@@ -369,7 +370,7 @@ def usage_reports_stream(readings: DataFrame, tz: str = "UTC", n: int = 30, late
 def stream_usage_reports(
     spark: SparkSession,
     readings_path: str,
-    sink_path: str,
+    outbox_table: str,
     checkpoint: str,
     tz: str = "UTC",
     n: int = 30,
@@ -377,6 +378,18 @@ def stream_usage_reports(
     trigger: str | None = DEFAULT_TRIGGER,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    """Append every meter's usage reports to the outbox as event time passes each quarter hour.
+
+    Messages already in the outbox are skipped, so a micro-batch that is
+    repeated after a restart sends nothing twice.
+    """
     ship_package(spark)
+    store.create_outbox_table(spark, outbox_table)
     source = readings_stream(spark, readings_path, max_files_per_trigger)
-    return _sink(usage_reports_stream(source, tz, n, lateness), sink_path, checkpoint, trigger)
+    return (
+        usage_reports_stream(source, tz, n, lateness)
+        .writeStream.foreachBatch(lambda df, _id: store.discard(write_notifications(df.sparkSession, df, outbox_table)))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger_kwargs(trigger))
+        .start()
+    )

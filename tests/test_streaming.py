@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 import time
+import uuid
 from decimal import Decimal
 
 import pytest
@@ -97,12 +98,13 @@ def test_quarter_hour_usage_stream_out_of_order(spark, rows, horizon, scratch_di
 
 
 def test_usage_reports_stream_out_of_order(spark, rows, horizon, scratch_dir):
-    src, sink, ck = f"{scratch_dir}/src", f"{scratch_dir}/sink", f"{scratch_dir}/ck"
+    src, ck = f"{scratch_dir}/src", f"{scratch_dir}/ck"
+    outbox = f"outbox_{uuid.uuid4().hex[:8]}"
     run(spark, files_out_of_order(rows, seed=5), src,
-        lambda: aggregates.stream_usage_reports(spark, src, sink, ck, trigger="1 second"))
+        lambda: aggregates.stream_usage_reports(spark, src, outbox, ck, trigger="1 second"))
     due = F.col("reported_at") <= F.lit(horizon)
-    got = spark.read.parquet(sink)
     batch = reports.usage_reports_backfill(spark.createDataFrame(rows, READINGS_SCHEMA))
+    got = spark.table(outbox).select(*batch.columns)
     assert canon_rows(got.filter(due).collect()) == canon_rows(batch.filter(due).collect())
     assert batch.filter(due).count() > 0
 
