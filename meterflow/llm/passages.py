@@ -80,17 +80,16 @@ def repeated_heads(texts: DataFrame, groups: int, length: int, chosen: Callable[
 def earlier_windows(texts: DataFrame, hits: DataFrame, groups: int, window: int, length: int) -> DataFrame:
     """Windows around ``hits`` that also start earlier: by id, then by place in the document.
 
-    Returns rows of ``home`` with packed ``places``, ``ids`` (of the document),
-    ``from_ids`` and ``from_words`` (an earlier occurrence: document and first word).
+    Returns rows of ``home`` with packed ``places``, and ``from_homes`` and
+    ``from_places`` of an earlier occurrence.  Null ``from_homes`` stand for the same home.
     """
-    columns = ["places", "ids", "from_ids", "from_words"]
 
-    def packed(order: np.ndarray, same: np.ndarray, homes: np.ndarray, places: np.ndarray, ids: np.ndarray) -> pd.DataFrame:
+    def packed(order: np.ndarray, same: np.ndarray, homes: np.ndarray, places: np.ndarray) -> pd.DataFrame:
         """Of places in order, those that equal the one before."""
         later, before = order[1:][same], order[:-1][same]
         by_place = np.argsort(places[later])
         later, before = later[by_place], before[by_place]
-        return pack(homes[later], "home", places=places[later], ids=ids[later], from_ids=ids[before], from_words=places[before] & WORD)
+        return pack(homes[later], "home", places=places[later], from_homes=homes[before], from_places=places[before])
 
     def extend(key: tuple, group: pd.DataFrame, hits: pd.DataFrame) -> pd.DataFrame:
         places = np.sort(unpack(hits["places"], np.int64))
@@ -113,9 +112,9 @@ def earlier_windows(texts: DataFrame, hits: DataFrame, groups: int, window: int,
         first = np.sort(order[np.r_[True, ~same][: len(order)]])
         out = [
             pack(_bucket(hashes[first], groups), "bucket", windows=hashes[first], places=starts[first], ids=ids[first]),
-            packed(order, same, np.full(len(ids), key[0]), starts, ids).assign(bucket=key[0]),
+            packed(order, same, np.full(len(ids), key[0]), starts).assign(bucket=key[0]),
         ]
-        return pd.concat(out).assign(home=key[0]).reindex(columns=["bucket", "home", "windows", *columns])
+        return pd.concat(out).assign(home=key[0]).reindex(columns=["bucket", "home", "windows", "places", "ids", "from_places"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         sent = rows[rows["windows"].notna()]
@@ -123,8 +122,9 @@ def earlier_windows(texts: DataFrame, hits: DataFrame, groups: int, window: int,
         homes = np.repeat(sent["home"].to_numpy(np.int32), [len(w) // 8 for w in sent["windows"]])
         order = np.lexsort((places, homes, ids, windows))
         same = windows[order][1:] == windows[order][:-1]
-        return pd.concat([packed(order, same, homes, places, ids), rows[rows["windows"].isna()]])[["home", *columns]]
+        return pd.concat([packed(order, same, homes, places), rows[rows["windows"].isna()]])[["home", "places", "from_homes", "from_places"]]
 
-    kind = "places binary, ids binary, from_ids binary, from_words binary"
-    near = texts.groupBy("home").cogroup(hits.groupBy("home")).applyInPandas(extend, f"bucket int, home int, windows binary, {kind}")
-    return near.groupBy("bucket").applyInPandas(compare, f"home int, {kind}")
+    near = texts.groupBy("home").cogroup(hits.groupBy("home")).applyInPandas(
+        extend, "bucket int, home int, windows binary, places binary, ids binary, from_places binary"
+    )
+    return near.groupBy("bucket").applyInPandas(compare, "home int, places binary, from_homes binary, from_places binary")
