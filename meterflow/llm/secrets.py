@@ -27,20 +27,33 @@ NUMBERS = ["length", "changes", "digits", "capitals", "covered", "attached"]
 def candidates(docs: DataFrame) -> DataFrame:
     """Possible secrets: ``doc_id``, ``start`` (from 0), ``found``, and up to 30 characters ``before`` and ``after``.
 
-    A run that a document repeats is listed once, where it first stands.
+    Every occurrence is listed, as its surroundings may tell what it is.
     """
 
-    def place(found: Column) -> Column:
-        at = F.position(found, F.col("text"))
-        begin = F.greatest(at - AROUND, F.lit(1))
+    def gap_and_run(gap: Column, found: Column) -> Column:
+        return F.struct(F.length(gap).alias("gap"), found.alias("found"))
+
+    def add(seen: Column, next_: Column) -> Column:
+        start = seen["at"] + next_["gap"]
+        return F.struct(
+            (start + F.coalesce(F.length(next_["found"]), F.lit(0))).alias("at"),
+            F.concat(seen["runs"], F.array(F.struct(start.alias("start"), next_["found"].alias("found")))).alias("runs"),
+        )
+
+    def place(run: Column) -> Column:
+        start, found = run["start"], run["found"]
+        begin = F.greatest(start - AROUND, F.lit(0))
         return F.struct(
-            (at - 1).alias("start"),
+            start.alias("start"),
             found.alias("found"),
-            F.substring("text", begin, at - begin).alias("before"),
-            F.substring("text", at + F.length(found), F.lit(AROUND)).alias("after"),
+            F.substring("text", begin + 1, start - begin).alias("before"),
+            F.substring("text", start + F.length(found) + 1, F.lit(AROUND)).alias("after"),
         )
 
-    runs = F.array_distinct(F.regexp_extract_all("text", F.lit(RUN), F.lit(0)))
+    # The text between the runs tells where they start; the last piece has no run after it.
+    pieces = F.zip_with(F.split("text", RUN), F.regexp_extract_all("text", F.lit(RUN), F.lit(0)), gap_and_run)
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,found:string>>").alias("runs"))
+    runs = F.filter(F.aggregate(pieces, nothing, add, lambda seen: seen["runs"]), lambda run: run["found"].isNotNull())
     return docs.select("doc_id", F.explode(F.transform(runs, place)).alias("run")).select("doc_id", "run.*")
 
 

@@ -37,3 +37,13 @@ def test_one_label_and_empty_tables(spark):
     findings = sc.candidates(docs).selectExpr("*", "1 as secret")
     assert [r.probability for r in sc.find_secrets(docs, findings).collect()] == [None, None]
     assert sc.find_secrets(docs.where("false"), findings.where("false")).count() == 0
+
+
+def test_every_occurrence_is_a_candidate(spark):
+    # Text and token are made up for the test.
+    run = "3fa94bd1c07e5526"
+    text = f"{run} é commit {run}, then token={run}"
+    docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
+    found = sorted((r.start, r.found, r.before, r.after) for r in sc.candidates(docs).collect())
+    starts = [0, text.index("commit") + 7, text.index("token") + 6]
+    assert found == [(at, run, text[max(at - 30, 0) : at], text[at + 16 : at + 46]) for at in starts]
