@@ -1,8 +1,8 @@
 """Secrets in documents, with a random forest that weeds out false positives.
 
 Any run of letters, digits and ``+/_-`` with a digit in it may be a secret: a
-key, a token, a password; or a phone number, an order number, an id.  A random
-forest tells them apart by length, changes between kinds of characters, how much
+key, a token, a password; or a phone number, an order number, an id.  So may
+whatever is assigned to a name such as password or token.  A random forest tells them apart by length, changes between kinds of characters, how much
 of the run dictionary words cover, what path or name it is attached to, and the
 words around it.  It is trained on labelled findings.
 """
@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 
 from meterflow.sources.store import stage
 
-RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{8,}"
+# A value in quotes, or up to a space or the next name; punctuation that closes it is left out.
+VALUE = (
+    r"(?<=[=:]\s?[\"']?)(?<=(?i:password|passwd|passphrase|pwd|secret|token|key)[\"']?\s?[=:]{1,2}\s?[\"']?)"
+    r"(?:(?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|[^\s\"'=]\S*?(?=[&,;]\w+[=:]|[.,;\"')\]}>]*+(?:\s|$)))"
+)
+RUN = VALUE + r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{8,}"
 AROUND = 30
 TRAINING_FINDINGS, DICTIONARY_WORDS = 20_000, 500
 NUMBERS = ["length", "changes", "digits", "capitals", "covered", "attached"]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from meterflow.llm import secrets as sc
 
 
@@ -47,3 +49,24 @@ def test_every_occurrence_is_a_candidate(spark):
     found = sorted((r.start, r.found, r.before, r.after) for r in sc.candidates(docs).collect())
     starts = [0, text.index("commit") + 7, text.index("token") + 6]
     assert found == [(at, run, text[max(at - 30, 0) : at], text[at + 16 : at + 46]) for at in starts]
+
+
+# Passwords and tokens are made up for the test.
+@pytest.mark.parametrize(
+    "text, values",
+    [
+        ("password=p@ss!w0rd next", ["p@ss!w0rd"]),
+        ("the password: correcthorse.", ["correcthorse"]),
+        ('{"secret": "two words, $1", "n": 1}', ["two words, $1"]),
+        ("API_KEY = 'it(is)'; x", ["it(is)"]),
+        ("see ?token=abc~def&user=1 and f(key=xyz)", ["abc~def", "xyz"]),
+        ("token = 3fa94bd1c07e5526, id 12345678", ["3fa94bd1c07e5526", "12345678"]),
+        ('password="" or key = ', []),
+        ("key=" + "a~" * 100_000, ["a~" * 100_000]),
+    ],
+)
+def test_whole_assigned_values_are_candidates(spark, text, values):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = sorted(sc.candidates(docs).collect(), key=lambda r: r.start)
+    assert [r.found for r in found] == values
+    assert all(text[r.start :].startswith(r.found) for r in found)
