@@ -71,16 +71,18 @@ def mixing_plan(drawn: DataFrame, max_repeats: float, min_entropy: float | None,
     """Weight, repeats and slices of every source: a row for each source and slice.
 
     ``start`` and ``span`` say which part of the source's tokens a slice holds,
-    ``repeats`` how often the budget goes through the source.  Without a budget
-    it is the smallest that uses every document at least once.
+    ``repeats`` how often the budget goes through the source, and ``least`` how
+    often each document is used at least.  Without a budget it is the smallest
+    that uses every document once.
     """
     slices = stage(drawn.groupBy("mix_source", "mix_slice").agg(F.sum("tokens").alias("tokens")), "slices")
     everything = slices.agg(F.sum("tokens")).first()[0]
     if not everything:
-        return slices.select("mix_source", "mix_slice", *(F.lit(0.0).alias(c) for c in ("start", "span", "weight", "repeats", "budget")))
+        return slices.select("mix_source", "mix_slice", *(F.lit(0.0).alias(c) for c in ("start", "span", "weight", "repeats", "least", "budget")))
     sources = slices.groupBy("mix_source").agg(F.sum("tokens").alias("total")).withColumn("share", F.col("total") / everything)
     weight = F.pow("share", F.lit(exponent_for(sources, max_repeats, min_entropy)))
     sources = sources.withColumn("weight", weight / sources.agg(F.sum(weight)).first()[0])
+    least = 0 if budget else 1
     budget = budget or sources.agg(F.max(F.col("total") / F.col("weight"))).first()[0]
     before = Window.partitionBy("mix_source").orderBy("mix_slice").rowsBetween(Window.unboundedPreceding, -1)
     return slices.withColumn("before", F.coalesce(F.sum("tokens").over(before), F.lit(0))).join(sources, "mix_source").select(
@@ -90,6 +92,7 @@ def mixing_plan(drawn: DataFrame, max_repeats: float, min_entropy: float | None,
         (F.col("tokens") / F.col("total")).alias("span"),
         "weight",
         (F.col("weight") * budget / F.col("total")).alias("repeats"),
+        F.lit(least).alias("least"),
         F.lit(float(budget)).alias("budget"),
     )
 
@@ -98,7 +101,7 @@ def _repeated(drawn: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document once for every pass of its source that reaches it, with ``progress`` from 0 to 1."""
     place = F.col("start") + F.col("mix_place") * F.col("span")
     # A source that is used a whole number of times is used to its last document.
-    passes = F.ceil(F.col("repeats") - F.least(place, F.lit(1 - 1e-9)) - 1e-9)
+    passes = F.greatest(F.ceil(F.col("repeats") - F.least(place, F.lit(1 - 1e-9)) - 1e-9), F.col("least"))
     return (
         drawn.join(plan, ["mix_source", "mix_slice"])
         .where(passes > 0)

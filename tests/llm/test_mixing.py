@@ -75,3 +75,10 @@ def test_mixed_documents_keep_their_columns(spark):
     assert all(given[row] <= found[row] <= 2 * given[row] for row in given)
     assert mixing.mix_documents(docs.where("false")).count() == 0
     assert mixing.mix_schedule(docs.where("false")).count() == 0
+
+
+def test_last_place_of_a_source_is_used(spark):
+    drawn = spark.createDataFrame([("=web", 0, 1 - 2.0**-40)], "mix_source string, mix_slice long, mix_place double")
+    tokens = drawn.selectExpr("mix_source", "mix_slice", "5L as tokens")
+    plan = mixing.mixing_plan(tokens, 2.0, None, None)
+    assert [r.mix_pass for r in mixing._repeated(drawn, plan).collect()] == [0]
