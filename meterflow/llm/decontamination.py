@@ -123,6 +123,18 @@ def _best_place(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return int(row[end]), j, end
 
 
+def _places(item: np.ndarray, text: np.ndarray, allowed: int) -> Iterator[tuple[int, int, int]]:
+    """Start, end and edits of the runs within the allowed distance: the best one, then those in the rest of the text."""
+    rest = [(0, len(text))]
+    while rest:
+        first, last = rest.pop()
+        if last - first >= max(len(item) - allowed, 1):
+            edits, low, high = _best_place(item, text[first:last])
+            if edits <= allowed:
+                yield first + low, first + high, edits
+                rest += [(first, first + low), (first + high, last)]
+
+
 def _search(items: Items, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int, int]]:
     """Number of the text, item, start, words and edits of every leak in some texts."""
     longest = max(high for _, high in items.classes)
@@ -151,10 +163,8 @@ def _search(items: Items, texts: list[np.ndarray]) -> Iterator[tuple[int, int, i
             for row in range(np.searchsorted(bounds, near[0], "right") - 1, np.searchsorted(bounds, near[-1], "right")):
                 start = max(near[0] - room, bounds[row])
                 text = words[start : min(near[-1] + room, bounds[row + 1] - 1)]
-                if len(text):
-                    edits, low, high = _best_place(item, text)
-                    if edits <= items.edits(len(item)):
-                        yield row, i, int(start - bounds[row] + low), high - low, edits
+                for low, high, edits in _places(item, text, items.edits(len(item))):
+                    yield row, i, int(start - bounds[row] + low), high - low, edits
 
 
 def item_blocks(benchmark: DataFrame, similarity: float, min_words: int) -> Iterator[Items]:

@@ -65,3 +65,12 @@ def test_finds_edited_items_and_nothing_else(spark):
     assert clean == set(texts) - {d for d, _ in pairs}
     assert dc.find_leaks(table, benchmark.where("false")).count() == 0
     assert dc.without_leaks(table, benchmark.where("false")).count() == len(docs)
+
+
+def test_every_copy_in_a_row_is_found(spark):
+    # Items and documents are made up for the test.
+    item = [f"w{i}" for i in range(20)]
+    docs = spark.createDataFrame([(1, " ".join(["a", *item, *item, "b", *item[:9], "new", *item[10:]]))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
+    found = sorted((r.start, r.n_words, r.edits) for r in dc.find_leaks(docs, benchmark).collect())
+    assert found == [(1, 20, 0), (21, 20, 0), (42, 20, 1)]
