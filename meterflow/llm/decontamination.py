@@ -11,7 +11,7 @@ by exact edit distance.
 The benchmark is a fixed set of queries.  It is sent to all tasks in blocks of
 ``ITEMS_PER_BLOCK`` items, and every document is compared with every block.
 Windows that hold too few words of any item to be within the allowed distance
-are passed over, which loses nothing.
+are passed over, which loses nothing.  Short items are looked up as they stand.
 """
 
 from __future__ import annotations
@@ -19,13 +19,14 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.words import word_hashes
+from meterflow.llm.words import window_hashes, word_hashes
 from meterflow.session import ship_package
 
 ITEMS_PER_BLOCK = 20_000
@@ -37,11 +38,22 @@ SEED = 7
 
 
 class Items:
-    """Items of one block, by length, with their vocabulary and embeddings."""
+    """Items of one block, by length, with their vocabulary and embeddings.
 
-    def __init__(self, texts: dict[int, np.ndarray], similarity: float):
-        self.texts, self.similarity = texts, similarity
-        self.vocabulary = np.unique(np.concatenate(list(texts.values())))
+    Inside a block an item goes by its number, as ids may be null or repeat.
+    """
+
+    def __init__(self, block: list[tuple[int | None, np.ndarray]], similarity: float, min_words: int):
+        self.ids, self.similarity = [item_id for item_id, _ in block], similarity
+        self.texts = texts = {i: words for i, (_, words) in enumerate(block) if len(words) >= min_words}
+        # Hashes of the short items of each length, in order, and the items' numbers.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for length in {len(words) for _, words in block if len(words) < min_words}:
+            numbers = np.array([i for i, (_, words) in enumerate(block) if len(words) == length])
+            hashes = np.concatenate([window_hashes(block[i][1], length) for i in numbers])
+            order = np.argsort(hashes)
+            self.short[length] = hashes[order], numbers[order]
+        self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *texts.values()]))
         lengths = sorted({len(words) for words in texts.values()})
         # Lengths within a fifth of each other are searched together.
         self.classes: list[tuple[int, int]] = []
@@ -136,7 +148,9 @@ def _places(item: np.ndarray, text: np.ndarray, allowed: int) -> Iterator[tuple[
 
 
 def _search(items: Items, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int, int]]:
-    """Number of the text, item, start, words and edits of every leak in some texts."""
+    """Number of the text, item, start, words and edits of every leak in some texts, but for short items."""
+    if not items.texts:
+        return
     longest = max(high for _, high in items.classes)
     bounds = np.cumsum([0, *(len(t) + 1 for t in texts)])
     # Word 0 ends each text; walks may run on into the padding.
@@ -167,18 +181,29 @@ def _search(items: Items, texts: list[np.ndarray]) -> Iterator[tuple[int, int, i
                     yield row, i, int(start - bounds[row] + low), high - low, edits
 
 
+def _search_short(items: Items, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int, int]]:
+    """The same for short items, which leak only as they stand."""
+    for row, words in enumerate(texts):
+        for length, (hashes, numbers) in items.short.items():
+            found = window_hashes(words, length)
+            first, last = (np.searchsorted(hashes, found, side) for side in ("left", "right"))
+            for start in np.flatnonzero(last > first):
+                for i in numbers[first[start] : last[start]]:
+                    yield row, i, int(start), length, 0
+
+
 def item_blocks(benchmark: DataFrame, similarity: float, min_words: int) -> Iterator[Items]:
     """The benchmark's items, some at a time."""
-    block: dict[int, np.ndarray] = {}
-    for item_id, text in benchmark.where("item_id is not null").select("item_id", F.col("text").cast("binary")).toLocalIterator():
+    block: list[tuple[int | None, np.ndarray]] = []
+    for item_id, text in benchmark.select("item_id", F.col("text").cast("binary")).toLocalIterator():
         words = word_hashes(bytes(text).lower() if text else None)
-        if len(words) >= min_words:
-            block[item_id] = words
+        if len(words):
+            block.append((item_id, words))
         if len(block) == ITEMS_PER_BLOCK:
-            yield Items(block, similarity)
-            block = {}
+            yield Items(block, similarity, min_words)
+            block = []
     if block:
-        yield Items(block, similarity)
+        yield Items(block, similarity, min_words)
 
 
 def leaks_in(text: Column, items: Items) -> Column:
@@ -192,8 +217,8 @@ def leaks_in(text: Column, items: Items) -> Column:
             waiting.append(word_hashes(text.lower() if text else None))
             size += len(waiting[-1])
             if size >= WORDS_AT_ONCE or row == len(texts) - 1:
-                for at, *leak in _search(items, waiting):
-                    out[row + 1 - len(waiting) + at].append(leak)
+                for at, i, *leak in chain(_search(items, waiting), _search_short(items, waiting)):
+                    out[row + 1 - len(waiting) + at].append([items.ids[i], *leak])
                 waiting, size = [], 0
         return pd.Series(out)
 
@@ -205,8 +230,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, m
 
     An item counts as leaked where some run of the document turns into it by
     changing, adding or leaving out at most ``1 - similarity`` of its words.
-    Case is ignored for A-Z.  Items under ``min_words`` words say too little and
-    are left out; null texts have no leaks.
+    Case is ignored for A-Z.  Items under ``min_words`` words must stand there
+    unchanged.  Items without an id have a null ``item_id``, and those that share
+    one are each looked for; null texts have no leaks.
     """
     ship_package(docs.sparkSession)
     kind = "doc_id bigint, item_id bigint, start bigint, n_words bigint, edits bigint"

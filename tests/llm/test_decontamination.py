@@ -60,6 +60,8 @@ def test_finds_edited_items_and_nothing_else(spark):
     texts = {d: (t or "").lower().split() for d, t in docs}
     pairs = {(r.doc_id, r.item_id) for r in found}
     assert len(leaked & pairs) >= 0.98 * len(leaked)
+    items |= {98: ["w1"], None: ["w2"]}
+    assert pairs >= {(d, i) for d, words in texts.items() for i in (98, None) if items[i][0] in words}
     assert all(slow_distance(items[i], texts[d]) <= len(items[i]) // 5 for d, i in pairs)
     clean = {r.doc_id for r in dc.without_leaks(table, benchmark).collect()}
     assert clean == set(texts) - {d for d, _ in pairs}
@@ -74,3 +76,16 @@ def test_every_copy_in_a_row_is_found(spark):
     benchmark = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
     found = sorted((r.start, r.n_words, r.edits) for r in dc.find_leaks(docs, benchmark).collect())
     assert found == [(1, 20, 0), (21, 20, 0), (42, 20, 1)]
+
+
+def test_items_without_id_with_the_same_id_and_short_ones(spark):
+    # Items and documents are made up for the test.
+    some, other, short = ([f"{name}{i}" for i in range(n)] for name, n in (("a", 12), ("b", 12), ("c", 4)))
+    docs = spark.createDataFrame(
+        [(1, " ".join(["x", *some])), (2, " ".join(other)), (3, " ".join(["x", "y", *short])), (4, "c0 c1 c3")], "doc_id long, text string"
+    )
+    rows = [(7, " ".join(some)), (7, " ".join(other)), (None, " ".join(other)), (8, " ".join(short)), (9, " ")]
+    benchmark = spark.createDataFrame(rows, "item_id long, text string")
+    found = {tuple(r) for r in dc.find_leaks(docs, benchmark).collect()}
+    assert found == {(1, 7, 1, 12, 0), (2, 7, 0, 12, 0), (2, None, 0, 12, 0), (3, 8, 2, 4, 0)}
+    assert [r.doc_id for r in dc.without_leaks(docs, benchmark.where("item_id = 8")).collect()] == [1, 2, 4]
