@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import decontamination, mixing, quality, sharding, simhash, substrings, suffixes, urls
+from meterflow.llm import decontamination, mixing, phrases, quality, sharding, simhash, substrings, suffixes, urls
 from meterflow.sources.tables import read_table
 
 # Example rules: a host with its subdomains, the start of the path, and the verdict.
@@ -57,3 +57,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, and whether to keep it."""
     return quality.score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of each language that occur 100 times or more."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"), min_count=100, longest=5, top=2000)
