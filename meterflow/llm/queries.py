@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import decontamination, mixing, phrases, quality, sharding, simhash, substrings, suffixes, urls
+from meterflow.llm import decontamination, languages, mixing, phrases, quality, sharding, simhash, substrings, suffixes, urls
 from meterflow.sources.tables import read_table
 
 # Example rules: a host with its subdomains, the start of the path, and the verdict.
@@ -62,3 +62,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 most telling phrases of each language that occur 100 times or more."""
     return phrases.collocations(read_table(spark, data_dir, "documents"), min_count=100, longest=5, top=2000)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those that name theirs."""
+    docs = read_table(spark, data_dir, "documents")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    model = languages.train(docs.where("not held_out"))
+    return languages.identify(docs, model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
