@@ -110,7 +110,15 @@ def first_per_key(df: DataFrame, keys, order) -> DataFrame:
     return df.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") == 1).drop("_k")
 
 
-def usage_reports_backfill(readings: DataFrame, tz: str = "UTC", n: int = 30) -> DataFrame:
+def warnings_per_reading(df: DataFrame, threshold_kw: float = DEFAULT_THRESHOLD_KW) -> DataFrame:
+    """A warning for every power reading above the threshold, at its own time; repeated rows count once."""
+    high = above_threshold(power_kw(df), threshold_kw)
+    return power_message(first_per_key(high, ["meter_id", "created_at"], [F.col("seq"), F.col("value")]), F.col("created_at"))
+
+
+def usage_reports_backfill(
+    readings: DataFrame, tz: str = "UTC", n: int = 30, boundaries: DataFrame | None = None
+) -> DataFrame:
     """The quarter-hour usage report of every meter at every past quarter-hour boundary.
 
     A boundary ``b`` (:00, :15, :30, :45 UTC) reports a meter when the meter
@@ -118,9 +126,11 @@ def usage_reports_backfill(readings: DataFrame, tz: str = "UTC", n: int = 30) ->
     ``usage_messages`` gives at ``as_of = b``.  The newest reading of a
     register at or before ``b`` is found by an as-of lookup over per-boundary
     roll-ups (one row per series and boundary), and the ``n``-th newest by
-    an equi-join on series position ``p - n + 1``.
+    an equi-join on series position ``p - n + 1``.  ``boundaries`` (distinct
+    ``meter_id``, ``b``) limits the reports to those given.
     """
-    boundaries = readings.select("meter_id", quarter_end_boundary("created_at").alias("b")).distinct()
+    if boundaries is None:
+        boundaries = readings.select("meter_id", quarter_end_boundary("created_at").alias("b")).distinct()
     wanted = boundaries.select(
         "meter_id", "b", F.explode(F.array(calendar_tariff("b", tz), F.lit(GAS))).alias("sensor")
     )

@@ -127,12 +127,14 @@ def daily_ingest_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tariff_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``landed_at`` and ``code`` of each ``(meter_id, seq, polled_at)``: of its deliveries the first landed counts.
+    """``landed_at`` and ``code`` of each ``(meter_id, seq, polled_at)``, from the first landed delivery with a usable code.
 
-    The code is read before the shuffle, so payloads don't travel.
+    Only a snapshot without any code of 1 or 2 takes another delivery's.  The code is read
+    before the shuffle, so payloads don't travel.
     """
     codes = with_tariff_code(_snapshots(spark, data_dir), name="code")
-    first = codes.groupBy("meter_id", "seq", "polled_at").agg(F.min(F.struct("landed_at", "code")).alias("first"))
+    useless = ~F.coalesce(F.col("code").isin(1.0, 2.0), F.lit(False))
+    first = codes.groupBy("meter_id", "seq", "polled_at").agg(F.min(F.struct(useless.alias("useless"), "landed_at", "code")).alias("first"))
     return first.select("meter_id", "seq", "polled_at", "first.landed_at", "first.code")
 
 

@@ -29,6 +29,7 @@ REJECTS_DDL = (
     "meter_id BIGINT, seq BIGINT, polled_at TIMESTAMP, sensor STRING, raw_value STRING, reason STRING, day DATE"
 )
 OUTBOX_DDL = "meter_id BIGINT, reported_at TIMESTAMP, content STRING, channel STRING"
+JOURNAL_DDL = "meter_id BIGINT, reported_at TIMESTAMP, content STRING, attempt BIGINT, channel STRING"
 DAILY_TOTALS_DDL = (
     "meter_id BIGINT, sensor STRING, created_at TIMESTAMP, seq BIGINT, value DECIMAL(10,3), day DATE"
 )
@@ -50,6 +51,10 @@ def create_outbox_table(spark: SparkSession, table: str) -> None:
     _create(spark, table, OUTBOX_DDL, "channel")
 
 
+def create_journal_table(spark: SparkSession, table: str) -> None:
+    _create(spark, table, JOURNAL_DDL, "channel")
+
+
 def create_daily_totals_table(spark: SparkSession, table: str) -> None:
     _create(spark, table, DAILY_TOTALS_DDL, "day")
 
@@ -103,16 +108,14 @@ def drop_days(spark: SparkSession, table: str, days: Iterable[dt.date]) -> list[
     return days
 
 
-_STAGED: dict[int, str] = {}
-
-
 def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     """Materialize ``df`` as Parquet under the checkpoint folder and read it back."""
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/meterflow-{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     staged = spark.read.parquet(path)
-    _STAGED[id(staged)] = path
+    # Kept on the DataFrame itself, so that only this one can have the folder deleted.
+    staged.__dict__["_staged_path"] = path
     return staged
 
 
@@ -121,7 +124,7 @@ def discard(df: DataFrame) -> None:
 
     Call it only once nothing will read ``df`` again.
     """
-    path = _STAGED.pop(id(df), None)
+    path = df.__dict__.pop("_staged_path", None)
     if path is None:
         return
     jvm = df.sparkSession._jvm

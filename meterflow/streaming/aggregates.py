@@ -122,9 +122,9 @@ def merge_latest(batch: DataFrame, table: str, buckets: int = LATEST_BUCKETS) ->
     changed = batch.withColumn("bucket", F.pmod(F.xxhash64("meter_id"), F.lit(buckets)).cast("int"))
     stored = spark.table(table)
     touched = changed.select("bucket").distinct()
-    kept = stored.join(touched, "bucket", "left_semi").join(changed.select(*SERIES), list(SERIES), "left_anti")
+    # Stored rows of changed series compete too: a replayed batch may carry an older version of a series.
+    kept = stored.join(touched, "bucket", "left_semi")
     merged = changed.unionByName(kept.select(*changed.columns))
-    # Keep the newer row should a replayed batch carry an older version of a series.
     newest = merged.groupBy(*SERIES, "bucket").agg(F.max(F.struct("created_at", "seq", "value")).alias("_b"))
     rows = newest.select(
         *SERIES, "_b.created_at", "_b.seq", "_b.value", "bucket"
@@ -135,6 +135,7 @@ def merge_latest(batch: DataFrame, table: str, buckets: int = LATEST_BUCKETS) ->
         .write.option("partitionOverwriteMode", "dynamic")
         .insertInto(table, overwrite=True)
     )
+    store.discard(fixed)
 
 
 def stream_latest_readings(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import uuid
 from decimal import Decimal
 
@@ -203,3 +204,16 @@ def test_quarantine_writes_rejects_once(spark, db, scratch_dir):
     spark.catalog.refreshTable(table)
     assert sorted(r["reason"] for r in spark.table(table).collect()) == ["malformed_json", "null_value"]
     assert store.list_days(spark, table) == [dt.date(2026, 3, 1)]
+
+
+def test_discard_deletes_only_what_was_staged_for_that_frame(spark):
+    from meterflow.sources import store
+
+    live = store.stage(spark.range(5), "live")
+    for _ in range(300):
+        store.discard(spark.range(1))
+    assert live.count() == 5
+    path = live.inputFiles()[0].removeprefix("file:")
+    store.discard(live)
+    assert not os.path.exists(path)
+    store.discard(live)
