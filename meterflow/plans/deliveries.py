@@ -254,6 +254,26 @@ SNAPSHOT_REJECTS_SQL = _CHECKED_VALUES + """
 SELECT meter_id, seq, polled_at, sensor, raw_value, reason FROM rejects
 """
 
+TARIFF_MISMATCH_SQL = """
+WITH p AS (
+  SELECT meter_id, seq, polled_at, landed_at, CASE WHEN json_valid(payload) THEN payload END AS payload FROM meter_snapshots
+), v AS (
+  SELECT *, json_type(payload, '$.active_tariff') AS t, json_extract_string(payload, '$.active_tariff') AS raw FROM p
+), c AS (
+  SELECT *, CASE WHEN t IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+                   OR (t = 'VARCHAR' AND regexp_full_match(raw, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'))
+                 THEN try_cast(raw AS DOUBLE) END AS code
+  FROM v
+), one AS (
+  SELECT *, row_number() OVER (PARTITION BY meter_id, seq, polled_at ORDER BY landed_at, code) AS n FROM c WHERE code IN (1, 2)
+), l AS (
+  SELECT meter_id, code, timezone('Europe/Amsterdam', coalesce(polled_at, landed_at)) AS t FROM one WHERE n = 1
+)
+SELECT meter_id, CAST(t AS DATE) AS day, count(*) AS snapshots,
+       count(*) FILTER (WHERE code <> CASE WHEN isodow(t) <= 5 AND hour(t) BETWEEN 7 AND 22 THEN 2 ELSE 1 END) AS mismatches
+FROM l GROUP BY ALL
+"""
+
 REJECT_COUNTS_BY_REASON_SQL = _CHECKED_VALUES + """
 SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, reason, count(*) AS rejects FROM rejects GROUP BY ALL
 """
