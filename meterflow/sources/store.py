@@ -30,6 +30,10 @@ REJECTS_DDL = (
 )
 OUTBOX_DDL = "meter_id BIGINT, reported_at TIMESTAMP, content STRING, channel STRING"
 JOURNAL_DDL = "meter_id BIGINT, reported_at TIMESTAMP, content STRING, attempt BIGINT, channel STRING"
+SENSOR_DAYS_DDL = (
+    "meter_id BIGINT, sensor STRING, readings BIGINT, min_value DECIMAL(10,3), max_value DECIMAL(10,3), "
+    "total DECIMAL(21,3), sketch BINARY, source BIGINT, day DATE"
+)
 DAILY_TOTALS_DDL = (
     "meter_id BIGINT, sensor STRING, created_at TIMESTAMP, seq BIGINT, value DECIMAL(10,3), day DATE"
 )
@@ -55,6 +59,10 @@ def create_journal_table(spark: SparkSession, table: str) -> None:
     _create(spark, table, JOURNAL_DDL, "channel")
 
 
+def create_sensor_days_table(spark: SparkSession, table: str) -> None:
+    _create(spark, table, SENSOR_DAYS_DDL, "day")
+
+
 def create_daily_totals_table(spark: SparkSession, table: str) -> None:
     _create(spark, table, DAILY_TOTALS_DDL, "day")
 
