@@ -11,7 +11,7 @@ by exact edit distance.
 The benchmark is a fixed set of queries.  It is sent to all tasks in blocks of
 ``ITEMS_PER_BLOCK`` items, and every document is compared with every block.
 Windows that hold too few words of any item to be within the allowed distance
-are passed over, which loses nothing.  Short items are looked up as they stand.
+are passed over, which loses nothing.  Short items are looked up with and without each word.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.words import window_hashes, word_hashes
+from meterflow.llm.words import sequence_hashes, window_hashes, word_hashes
 from meterflow.session import ship_package
 
 ITEMS_PER_BLOCK = 20_000
@@ -46,13 +46,20 @@ class Items:
     def __init__(self, block: list[tuple[int | None, np.ndarray]], similarity: float, min_words: int):
         self.ids, self.similarity = [item_id for item_id, _ in block], similarity
         self.texts = texts = {i: words for i, (_, words) in enumerate(block) if len(words) >= min_words}
-        # Hashes of the short items of each length, in order, and the items' numbers.
+        # Short items, and what is left of those that allow an edit when a word is taken out.
+        self.short_texts = {i: words for i, (_, words) in enumerate(block) if len(words) < min_words}
+        variants = defaultdict(list)
+        for i, words in self.short_texts.items():
+            variants[len(words)].append((i, words))
+            if self.edits(len(words)):
+                variants[len(words) - 1] += [(i, np.delete(words, at)) for at in range(len(words))]
+        # Their hashes by length, in order, and the items' numbers.
         self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for length in {len(words) for _, words in block if len(words) < min_words}:
-            numbers = np.array([i for i, (_, words) in enumerate(block) if len(words) == length])
-            hashes = np.concatenate([window_hashes(block[i][1], length) for i in numbers])
+        for length, found in variants.items():
+            hashes = np.concatenate([window_hashes(words, length) for _, words in found])
             order = np.argsort(hashes)
-            self.short[length] = hashes[order], numbers[order]
+            self.short[length] = hashes[order], np.array([i for i, _ in found])[order]
+        self.short_edits = any(self.edits(len(words)) for words in self.short_texts.values())
         self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *texts.values()]))
         lengths = sorted({len(words) for words in texts.values()})
         # Lengths within a fifth of each other are searched together.
@@ -114,37 +121,53 @@ class Walk:
 
 
 def _best_place(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
-    """Lowest edit distance between the item and any run of the text, with the run's start and end."""
+    """Lowest edit distance between the item and any run of the text, with the run's start and end.
+
+    Only one row of distances is kept, and with each the start of its run.
+    """
     across = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
-    rows = [row]
-    for i, word in enumerate(item):
-        new = row + 1
-        new[1:] = np.minimum(new[1:], row[:-1] + (text != word))
-        row = np.minimum.accumulate(new - across) + across
-        rows.append(row)
+    row, begins = np.zeros(len(text) + 1, np.int64), across
+    for word in item:
+        new, from_ = row + 1, begins.copy()
+        changed = row[:-1] + (text != word)
+        diagonal = changed <= new[1:]
+        new[1:][diagonal], from_[1:][diagonal] = changed[diagonal], begins[:-1][diagonal]
+        # Words of the text that the item lacks: each place may go on from the best one before it.
+        level = new - across
+        lowest = np.minimum.accumulate(level)
+        source = np.maximum.accumulate(np.where(level == lowest, across, 0))
+        row, begins = lowest + across, from_[source]
     end = int(row.argmin())
-    i, j = len(item), end
-    while i:
-        if j and rows[i][j] == rows[i - 1][j - 1] + (text[j - 1] != item[i - 1]):
-            i, j = i - 1, j - 1
-        elif rows[i][j] == rows[i - 1][j] + 1:
-            i -= 1
-        else:
-            j -= 1
-    return int(row[end]), j, end
+    return int(row[end]), int(begins[end]), end
 
 
 def _places(item: np.ndarray, text: np.ndarray, allowed: int) -> Iterator[tuple[int, int, int]]:
-    """Start, end and edits of the runs within the allowed distance: the best one, then those in the rest of the text."""
-    rest = [(0, len(text))]
+    """Start, end and edits of the runs within the allowed distance: the best one, then those in the rest of the text.
+
+    Verbatim runs are looked up.  What is left between them is searched; a long piece around its
+    middle first, where it is divided, so the work grows with the text's length however many
+    runs it has.
+    """
+    room, rest, done = len(item) + allowed, [], 0
+    for at in np.flatnonzero(window_hashes(text, len(item)) == window_hashes(item, len(item))).tolist():
+        if at >= done:
+            yield at, at + len(item), 0
+            rest.append((done, at))
+            done = at + len(item)
+    rest.append((done, len(text)))
     while rest:
         first, last = rest.pop()
-        if last - first >= max(len(item) - allowed, 1):
-            edits, low, high = _best_place(item, text[first:last])
-            if edits <= allowed:
-                yield first + low, first + high, edits
-                rest += [(first, first + low), (first + high, last)]
+        if last - first < max(len(item) - allowed, 1):
+            continue
+        middle, long = (first + last) // 2, last - first > 8 * room
+        start, stop = (middle - 2 * room, middle + 2 * room) if long else (first, last)
+        edits, low, high = _best_place(item, text[start:stop])
+        if edits <= allowed:
+            yield start + low, start + high, edits
+            rest += [(first, start + low), (start + high, last)]
+        elif long:
+            # No run crosses the middle.
+            rest += [(first, middle), (middle, last)]
 
 
 def _search(items: Items, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int, int]]:
@@ -182,14 +205,31 @@ def _search(items: Items, texts: list[np.ndarray]) -> Iterator[tuple[int, int, i
 
 
 def _search_short(items: Items, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int, int]]:
-    """The same for short items, which leak only as they stand."""
+    """The same for short items.
+
+    They allow one edit at most.  A run with one differs from the item by a word that is left out
+    of either or both, so windows are looked up whole and without each of their words.
+    """
     for row, words in enumerate(texts):
+        near = defaultdict(set)
         for length, (hashes, numbers) in items.short.items():
-            found = window_hashes(words, length)
-            first, last = (np.searchsorted(hashes, found, side) for side in ("left", "right"))
-            for start in np.flatnonzero(last > first):
-                for i in numbers[first[start] : last[start]]:
-                    yield row, i, int(start), length, 0
+            windows = [window_hashes(words, length)]
+            if items.short_edits and len(words) > length:
+                spans = np.lib.stride_tricks.sliding_window_view(words, length + 1)
+                windows += [sequence_hashes(np.delete(spans, at, axis=1)) for at in range(length + 1)]
+            for found in windows:
+                first, last = (np.searchsorted(hashes, found, side) for side in ("left", "right"))
+                for start in np.flatnonzero(last > first):
+                    for i in numbers[first[start] : last[start]]:
+                        near[int(i)].add(int(start))
+        for i, found in near.items():
+            item = items.short_texts[i]
+            allowed = items.edits(len(item))
+            room, starts = len(item) + 2 * allowed, np.array(sorted(found))
+            for clump in np.split(starts, np.flatnonzero(np.diff(starts) > room) + 1):
+                begin = max(int(clump[0]) - allowed, 0)
+                for low, high, edits in _places(item, words[begin : int(clump[-1]) + room], allowed):
+                    yield row, i, begin + low, high - low, edits
 
 
 def item_blocks(benchmark: DataFrame, similarity: float, min_words: int) -> Iterator[Items]:
@@ -230,8 +270,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, m
 
     An item counts as leaked where some run of the document turns into it by
     changing, adding or leaving out at most ``1 - similarity`` of its words.
-    Case is ignored for A-Z.  Items under ``min_words`` words must stand there
-    unchanged.  Items without an id have a null ``item_id``, and those that share
+    Case is ignored for A-Z.  Items under ``min_words`` words, which may have one
+    edit at most, are looked up exactly.  Items without an id have a null ``item_id``, and those that share
     one are each looked for; null texts have no leaks.
     """
     ship_package(docs.sparkSession)
@@ -246,7 +286,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, m
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, min_words: int = 8) -> DataFrame:
-    """The documents in which no benchmark item leaked."""
+    """The documents in which no benchmark item leaked.  Those with a null or blank text stay."""
     ship_package(docs.sparkSession)
     for items in item_blocks(benchmark, similarity, min_words):
         docs = docs.where(F.size(leaks_in(docs["text"], items)) == 0)

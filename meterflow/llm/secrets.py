@@ -25,6 +25,8 @@ VALUE = (
 )
 RUN = VALUE + r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{8,}"
 AROUND = 30
+# Pieces of a text whose lengths are added up together.
+BLOCK = 512
 TRAINING_FINDINGS, DICTIONARY_WORDS = 20_000, 500
 NUMBERS = ["length", "changes", "digits", "capitals", "covered", "attached"]
 
@@ -35,31 +37,37 @@ def candidates(docs: DataFrame) -> DataFrame:
     Every occurrence is listed, as its surroundings may tell what it is.
     """
 
-    def gap_and_run(gap: Column, found: Column) -> Column:
-        return F.struct(F.length(gap).alias("gap"), found.alias("found"))
-
-    def add(seen: Column, next_: Column) -> Column:
-        start = seen["at"] + next_["gap"]
-        return F.struct(
-            (start + F.coalesce(F.length(next_["found"]), F.lit(0))).alias("at"),
-            F.concat(seen["runs"], F.array(F.struct(start.alias("start"), next_["found"].alias("found")))).alias("runs"),
-        )
-
-    def place(run: Column) -> Column:
-        start, found = run["start"], run["found"]
-        begin = F.greatest(start - AROUND, F.lit(0))
+    # The text between the runs tells where they start; the last piece has no run after it.
+    pieces = F.zip_with(F.split("text", RUN), F.regexp_extract_all("text", F.lit(RUN), F.lit(0)), lambda gap, found: F.struct(gap.alias("gap"), found.alias("found")))
+
+    def length(piece: Column) -> Column:
+        return F.length(piece["gap"]) + F.coalesce(F.length(piece["found"]), F.lit(0))
+
+    def total(numbers: Column, first: Column, count: Column) -> Column:
+        return F.aggregate(F.slice(numbers, first + 1, count), F.lit(0), lambda a, b: a + b)
+
+    # Lengths are added up in blocks, so that a run's start takes few steps in a text with very many runs.
+    cut = docs.select("doc_id", pieces.alias("pieces")).where(F.size("pieces") > 1)
+    cut = cut.withColumn("sizes", F.transform("pieces", length))
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size("sizes") - 1) / BLOCK).cast("int")), lambda n: total(F.col("sizes"), n * BLOCK, F.lit(BLOCK)))
+    # Only the ends of a piece can be near another run.
+    ends = F.transform("pieces", lambda p: F.right(F.concat(F.right(p["gap"], F.lit(AROUND)), F.coalesce(p["found"], F.lit(""))), F.lit(AROUND)))
+    begins = F.transform("pieces", lambda p: F.left(F.concat(p["gap"], F.left(F.coalesce(p["found"], F.lit("")), F.lit(AROUND))), F.lit(AROUND)))
+    cut = cut.withColumns({"blocks": blocks, "ends": ends, "begins": begins})
+
+    def place(piece: Column, n: Column) -> Column:
+        gap, block = piece["gap"], F.floor(n / BLOCK).cast("int")
+        earlier = F.slice("ends", F.greatest(n - AROUND, F.lit(0)) + 1, F.least(n, F.lit(AROUND)))
+        later = F.slice("begins", n + 2, F.lit(AROUND))
         return F.struct(
-            start.alias("start"),
-            found.alias("found"),
-            F.substring("text", begin + 1, start - begin).alias("before"),
-            F.substring("text", start + F.length(found) + 1, F.lit(AROUND)).alias("after"),
+            (total(F.col("blocks"), F.lit(0), block) + total(F.col("sizes"), block * BLOCK, n % BLOCK) + F.length(gap)).alias("start"),
+            piece["found"].alias("found"),
+            F.right(F.concat(F.array_join(earlier, ""), F.right(gap, F.lit(AROUND))), F.lit(AROUND)).alias("before"),
+            F.left(F.array_join(later, ""), F.lit(AROUND)).alias("after"),
         )
 
-    # The text between the runs tells where they start; the last piece has no run after it.
-    pieces = F.zip_with(F.split("text", RUN), F.regexp_extract_all("text", F.lit(RUN), F.lit(0)), gap_and_run)
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,found:string>>").alias("runs"))
-    runs = F.filter(F.aggregate(pieces, nothing, add, lambda seen: seen["runs"]), lambda run: run["found"].isNotNull())
-    return docs.select("doc_id", F.explode(F.transform(runs, place)).alias("run")).select("doc_id", "run.*")
+    runs = F.filter(F.transform("pieces", place), lambda run: run["found"].isNotNull())
+    return cut.select("doc_id", F.explode(runs).alias("run")).select("doc_id", "run.*")
 
 
 def _words(text: str) -> Column:

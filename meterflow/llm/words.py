@@ -28,10 +28,15 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     count = len(hashes) - length + 1
     if count < 1:
         return hashes[:0]
-    out = np.zeros(count, np.uint64)
-    for offset in range(length):
+    return sequence_hashes(np.lib.stride_tricks.sliding_window_view(hashes, length))
+
+
+def sequence_hashes(words: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of word hashes."""
+    out = np.zeros(len(words), np.uint64)
+    for column in words.T:
         out *= np.uint64(BASE)
-        out += hashes[offset : offset + count]
+        out += column
     out ^= out >> np.uint64(32)
     out *= np.uint64(BASE)
     return out

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
@@ -89,3 +90,27 @@ def test_items_without_id_with_the_same_id_and_short_ones(spark):
     found = {tuple(r) for r in dc.find_leaks(docs, benchmark).collect()}
     assert found == {(1, 7, 1, 12, 0), (2, 7, 0, 12, 0), (2, None, 0, 12, 0), (3, 8, 2, 4, 0)}
     assert [r.doc_id for r in dc.without_leaks(docs, benchmark.where("item_id = 8")).collect()] == [1, 2, 4]
+
+
+def test_short_items_with_one_edit(spark):
+    # Items and documents are made up for the test.
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(12)]
+    items = {n: rng.choices(words, k=n) for n in (3, 4, 5, 6, 7)}
+    texts = {d: rng.choices(words, k=rng.randint(0, 30)) for d in range(150)}
+    texts |= {200 + d: ["x", *edited(items[5 + d % 3], 1, rng), "y"] for d in range(60)}
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in dc.find_leaks(docs, benchmark).collect()}
+    assert found == {(d, i) for d, text in texts.items() for i, item in items.items() if slow_distance(item, text) <= (i > 4)}
+
+
+def test_very_many_repeats_take_seconds(spark):
+    # A made-up item repeated 100,000 times, and one with an edit in every copy.
+    item = [f"w{i}" for i in range(20)]
+    docs = spark.createDataFrame([(1, " ".join(item * 100_000)), (2, " ".join([*item[:9], "new", *item[10:]] * 2_000))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
+    started = time.monotonic()
+    counts = dc.find_leaks(docs, benchmark).groupBy("doc_id").count().collect()
+    assert dict(map(tuple, counts)) == {1: 100_000, 2: 2_000}
+    assert time.monotonic() - started < 60

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 
@@ -70,3 +71,16 @@ def test_whole_assigned_values_are_candidates(spark, text, values):
     found = sorted(sc.candidates(docs).collect(), key=lambda r: r.start)
     assert [r.found for r in found] == values
     assert all(text[r.start :].startswith(r.found) for r in found)
+
+
+def test_very_many_runs_take_seconds(spark):
+    # Made-up numbers, some close together, in one long text.
+    text = " ".join(f"{n:08d}" + " é" * (n % 40) for n in range(100_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    started = time.monotonic()
+    found = sc.candidates(docs).collect()
+    assert time.monotonic() - started < 60
+    assert len(found) == 100_000
+    for row in found[::997] + found[-3:]:
+        end = row.start + len(row.found)
+        assert (row.found, row.before, row.after) == (text[row.start : end], text[max(row.start - 30, 0) : row.start], text[end : end + 30])
