@@ -24,6 +24,7 @@ from meterflow.functions.payload import (
 )
 from meterflow.operators.readings import dedupe_readings
 from meterflow.schemas import DEFAULT_SENSORS, READING_COLUMNS
+from meterflow.sources.store import stage
 
 
 def checked_snapshots(raw: DataFrame, sensors: Sequence[str] = DEFAULT_SENSORS) -> DataFrame:
@@ -129,35 +130,53 @@ def with_payload_hash(raw: DataFrame) -> DataFrame:
 
 
 def refused_input(checked: DataFrame) -> DataFrame:
-    """Refused snapshots (one row each) and refused values (one row per value).
+    """Refused snapshots (one row each) and refused values (one row per value); see ``refusals``."""
+    return refusals(checked_values(checked))
 
-    ``day`` is the UTC date of ``polled_at`` (of ``landed_at`` when null),
-    the partition of the quarantine table; ``landed_at`` is kept for dating.
-    One pass over the exploded rows serves both kinds of reject.  Deliveries
-    equal in meter, seq, poll time and payload count once, with their first
-    ``landed_at``; only refused input is shuffled for that, and a hash stands
-    for the payload.
-    """
+
+def checked_values(checked: DataFrame) -> DataFrame:
+    """One row for each accepted value, with ``value``, and for each refused value or snapshot, with ``raw_value`` and ``reason``."""
     rows = checked.withColumn("sensor", F.col("_x.sensor")).withColumn("v", F.col("_x.v"))
     rows = with_value_check(rows, "v")
     is_snapshot = F.col("_x.part") == "snapshot"
     refusal = F.col("_x.refusal")
     reason = F.when(is_snapshot, refusal).when(refusal.isNull(), F.col("reason"))
-    raw_value = F.when(is_snapshot, F.col("_x.raw")).otherwise(F.col("raw_value"))
+    raw_value = F.when(is_snapshot, F.col("_x.raw")).when(reason.isNotNull(), F.col("raw_value"))
     sensor = F.when(is_snapshot & (refusal == MALFORMED_JSON), F.lit(None).cast("string")).otherwise(F.col("sensor"))
     rows = rows.select(
         "meter_id",
         "seq",
         "polled_at",
+        "landed_at",
+        "created_at",
+        "payload_hash",
         sensor.alias("sensor"),
+        F.when(~is_snapshot & refusal.isNull(), F.col("value")).alias("value"),
         raw_value.alias("raw_value"),
         reason.alias("reason"),
-        "payload_hash",
-        "landed_at",
     )
-    refused = keep_where(rows, F.col("reason").isNotNull())
-    once = refused.groupBy(*[c for c in refused.columns if c != "landed_at"]).agg(F.min("landed_at").alias("landed_at"))
-    return once.drop("payload_hash").withColumn("day", F.to_date(F.coalesce("polled_at", "landed_at")))
+    return keep_where(rows, F.col("value").isNotNull() | F.col("reason").isNotNull())
+
+
+def refusals(values: DataFrame) -> DataFrame:
+    """Refused snapshots and values, from ``checked_values``.
+
+    ``day`` is the UTC date of ``polled_at`` (of ``landed_at`` when null),
+    the partition of the quarantine table; ``landed_at`` is kept for dating.
+    Deliveries equal in meter, seq, poll time and payload count once, with their
+    first ``landed_at``; only refused input is shuffled for that, and a hash
+    stands for the payload.
+    """
+    key = ["meter_id", "seq", "polled_at", "sensor", "raw_value", "reason"]
+    refused = keep_where(values, F.col("reason").isNotNull())
+    once = refused.groupBy(*key, "payload_hash").agg(F.min("landed_at").alias("landed_at"))
+    return once.select(*key, "landed_at", F.to_date(F.coalesce("polled_at", "landed_at")).alias("day"))
+
+
+def accepted(values: DataFrame) -> DataFrame:
+    """Validated readings from ``checked_values``, one per ``(meter_id, created_at, sensor)``, lowest seq."""
+    found = keep_where(values, F.col("value").isNotNull()).withColumn("day", F.to_date("created_at"))
+    return dedupe_readings(found.select(*READING_COLUMNS), "day").select(*READING_COLUMNS)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -172,10 +191,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def parse_once(raw: DataFrame, sensors: Sequence[str] = DEFAULT_SENSORS) -> DataFrame:
+    """Landed snapshots parsed once and written under the checkpoint folder, as ``checked_values``.
+
+    Take the readings from it with ``accepted`` and the rejects with ``refusals``,
+    and ``discard`` it after.
+    """
+    return stage(checked_values(checked_snapshots(with_payload_hash(spread(raw)), sensors)), "checked")
+
+
 def ingest(raw: DataFrame, sensors: Sequence[str] = DEFAULT_SENSORS) -> tuple[DataFrame, DataFrame]:
     """Validated readings (one per ``(meter_id, created_at, sensor)``, lowest seq) and rejects."""
-    readings = dedupe_readings(snapshot_readings(checked_snapshots(spread(raw), sensors)), "day")
-    return readings.select(*READING_COLUMNS), snapshot_rejects(raw, sensors)
+    checked = parse_once(raw, sensors)
+    return accepted(checked), refusals(checked)
 
 
 def new_rows(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.operators import ingest
-from meterflow.plans.ingest import new_rejects
+from meterflow.plans.ingest import append_new, append_rejects
 from meterflow.schemas import DEFAULT_SENSORS
 from meterflow.sources import store
 from meterflow.streaming.sources import snapshot_stream, trigger_kwargs
@@ -24,24 +24,7 @@ DEFAULT_TRIGGER = "30 seconds"
 
 def ingest_batch(batch: DataFrame, readings_table: str, rejects_table: str | None, sensors: Sequence[str]) -> None:
     """Ingest one micro-batch of snapshots, idempotently."""
-    spark = batch.sparkSession
-    readings, rejects = ingest.ingest(batch, sensors)
-    readings = store.stage(readings, "stream-incoming")
-    fresh = store.stage(ingest.new_rows(readings, spark.table(readings_table)), "stream-ingest")
-    store.discard(readings)
-    store.append(fresh, readings_table)
-    store.discard(fresh)
-    if rejects_table:
-        quarantine(rejects, rejects_table)
-
-
-def quarantine(rejects: DataFrame, rejects_table: str) -> None:
-    """Append the rejects that are not stored yet."""
-    rejects = store.stage(rejects, "stream-refused")
-    fresh = store.stage(new_rejects(rejects, rejects.sparkSession.table(rejects_table)), "stream-rejects")
-    store.discard(rejects)
-    store.append(fresh, rejects_table)
-    store.discard(fresh)
+    store.discard(append_new(ingest.parse_once(batch, sensors), readings_table, rejects_table))
 
 
 def stream_ingest(
@@ -68,7 +51,7 @@ def stream_ingest(
 
 def rejects_batch(batch: DataFrame, rejects_table: str, sensors: Sequence[str]) -> None:
     """Quarantine the refused input of one micro-batch, skipping rejects already stored."""
-    quarantine(ingest.snapshot_rejects(batch, sensors), rejects_table)
+    append_rejects(ingest.snapshot_rejects(batch, sensors), batch.sparkSession.table(rejects_table), rejects_table)
 
 
 def stream_rejects(
