@@ -26,6 +26,8 @@ from meterflow.operators.readings import dedupe_readings
 from meterflow.schemas import DEFAULT_SENSORS, READING_COLUMNS
 from meterflow.sources.store import stage
 
+READING_KEY = ("meter_id", "created_at", "sensor")
+
 
 def checked_snapshots(raw: DataFrame, sensors: Sequence[str] = DEFAULT_SENSORS) -> DataFrame:
     """Deliveries exploded into one row per configured sensor plus one for the snapshot itself.
@@ -206,9 +208,28 @@ def ingest(raw: DataFrame, sensors: Sequence[str] = DEFAULT_SENSORS) -> tuple[Da
     return accepted(checked), refusals(checked)
 
 
-def new_rows(
-    incoming: DataFrame, stored: DataFrame, key: Sequence[str] = ("meter_id", "created_at", "sensor")
-) -> DataFrame:
+def separate_readings(raw: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """Readings of each sensor for itself: a missing key or a refused value loses only that sensor's reading.
+
+    Repeated deliveries are still in it.
+    """
+    rows = checked_snapshots(spread(raw), sensors).where(F.col("_x.part") == "value")
+    rows = with_value_check(rows.select("meter_id", "seq", "created_at", "_x.sensor", "_x.v"), "v")
+    return keep_where(rows, F.col("value").isNotNull()).withColumn("day", F.to_date("created_at")).select(*READING_COLUMNS)
+
+
+def lower_copies(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Incoming rows that go before all stored ones of their key: by seq, then by value.
+
+    ``incoming`` has each key once and is read twice, as in ``new_rows``.
+    """
+    days = [row["day"] for row in incoming.select("day").distinct().collect()]
+    keys = [*READING_KEY, "day"]
+    lowest = stored.where(F.col("day").isin(days)).groupBy(*keys).agg(F.min(F.struct("seq", "value")).alias("_lowest"))
+    return incoming.join(lowest, keys).where(F.struct("seq", "value") < F.col("_lowest")).select(*READING_COLUMNS)
+
+
+def new_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str] = READING_KEY) -> DataFrame:
     """Incoming rows whose key is not stored yet.
 
     The stored side is limited to the incoming days, a short list, so only their

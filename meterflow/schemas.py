@@ -17,6 +17,8 @@ POWER = "active_power_w"
 T1 = "total_power_import_t1_kwh"  # off-peak import register
 T2 = "total_power_import_t2_kwh"  # peak import register
 GAS = "total_gas_m3"
+EXPORT_T1 = "total_power_export_t1_kwh"  # off-peak feed-in register
+EXPORT_T2 = "total_power_export_t2_kwh"  # peak feed-in register
 TARIFF_CODE = "active_tariff"
 
 # Sensors ingested by default, in this order; the order also decides which
@@ -26,6 +28,7 @@ DEFAULT_SENSORS = (POWER, T1, T2, GAS)
 # Cumulative registers: their steps are consumption.
 REGISTERS = (T1, T2, GAS)
 POWER_REGISTERS = (T1, T2)
+EXPORT_REGISTERS = (EXPORT_T1, EXPORT_T2)
 
 VALUE_TYPE = DecimalType(10, 3)
 DELTA_TYPE = DecimalType(11, 3)

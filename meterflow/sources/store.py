@@ -30,6 +30,10 @@ REJECTS_DDL = (
 )
 OUTBOX_DDL = "meter_id BIGINT, reported_at TIMESTAMP, content STRING, channel STRING"
 JOURNAL_DDL = "meter_id BIGINT, reported_at TIMESTAMP, content STRING, attempt BIGINT, channel STRING"
+CORRECTIONS_DDL = (
+    "meter_id BIGINT, reported_at TIMESTAMP, old_content STRING, new_content STRING, "
+    "cause_at TIMESTAMP, cause_sensor STRING, channel STRING"
+)
 SENSOR_DAYS_DDL = (
     "meter_id BIGINT, sensor STRING, readings BIGINT, min_value DECIMAL(10,3), max_value DECIMAL(10,3), "
     "total DECIMAL(21,3), sketch BINARY, source BIGINT, day DATE"
@@ -59,6 +63,10 @@ def create_journal_table(spark: SparkSession, table: str) -> None:
     _create(spark, table, JOURNAL_DDL, "channel")
 
 
+def create_corrections_table(spark: SparkSession, table: str) -> None:
+    _create(spark, table, CORRECTIONS_DDL, "channel")
+
+
 def create_sensor_days_table(spark: SparkSession, table: str) -> None:
     _create(spark, table, SENSOR_DAYS_DDL, "day")
 
@@ -81,14 +89,19 @@ def append(df: DataFrame, table: str, partition: str = "day") -> None:
     _ordered(df, table).hint("rebalance", partition).write.insertInto(table)
 
 
-def overwrite_partitions(df: DataFrame, table: str, partition: str = "day") -> None:
-    """Replace exactly the partitions present in ``df``; others stay untouched."""
-    (
-        _ordered(df, table)
-        .hint("rebalance", partition)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(table, overwrite=True)
-    )
+def overwrite_partitions(df: DataFrame, table: str, partition: str = "day", arranged: bool = False) -> None:
+    """Replace exactly the partitions present in ``df``; others stay untouched.
+
+    Rows that are ``arranged`` are written as they are, a file for each task and partition.
+    """
+    rows = _ordered(df, table)
+    rows = rows if arranged else rows.hint("rebalance", partition)
+    rows.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+
+
+def overwrite_table(df: DataFrame, table: str) -> None:
+    """Replace all rows of a table without partitions."""
+    _ordered(df, table).hint("rebalance").write.insertInto(table, overwrite=True)
 
 
 def list_partitions(spark: SparkSession, table: str, column: str = "day") -> list[str]:
@@ -110,12 +123,25 @@ def list_days(spark: SparkSession, table: str) -> list[dt.date]:
 def drop_days(spark: SparkSession, table: str, days: Iterable[dt.date]) -> list[dt.date]:
     """Drop the given day partitions (and, for managed tables, their files)."""
     days = sorted(set(days))
-    if days:
-        specs = ", ".join(f"PARTITION (day = DATE '{d.isoformat()}')" for d in days)
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+    drop_partitions(spark, table, "day", days)
     return days
 
 
+def drop_partitions(spark: SparkSession, table: str, column: str, values: Iterable[dt.date | str | None]) -> None:
+    """Drop the partitions with the given values; null stands for rows without one."""
+    specs = ", ".join(f"PARTITION ({column} = {_literal(value)})" for value in values)
+    if specs:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+
+
+def _literal(value: dt.date | str | None) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, dt.date):
+        return f"DATE '{value.isoformat()}'"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     """Materialize ``df`` as Parquet under the checkpoint folder and read it back."""
     spark = df.sparkSession

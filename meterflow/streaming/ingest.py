@@ -3,7 +3,9 @@
 Each micro-batch applies the batch ingest rules and appends readings whose
 key is not stored yet -- including keys appended by earlier micro-batches --
 so a micro-batch replayed after a failure or restart appends nothing twice.
-No watermark is used: a late snapshot is still stored.
+No watermark is used: a late snapshot is still stored.  Of readings that share
+a key the lowest seq is kept, also when it lands in a later micro-batch: the
+table doesn't depend on the order in which snapshots land.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ DEFAULT_TRIGGER = "30 seconds"
 
 def ingest_batch(batch: DataFrame, readings_table: str, rejects_table: str | None, sensors: Sequence[str]) -> None:
     """Ingest one micro-batch of snapshots, idempotently."""
-    store.discard(append_new(ingest.parse_once(batch, sensors), readings_table, rejects_table))
+    store.discard(append_new(ingest.parse_once(batch, sensors), readings_table, rejects_table, revise=True))
 
 
 def stream_ingest(

@@ -9,7 +9,7 @@ import pytest
 
 from meterflow.operators.exchanges import exchange_steps, over_quarters
 from meterflow.plans import registers
-from meterflow.schemas import GAS, T1
+from meterflow.schemas import GAS, SNAPSHOT_SCHEMA, T1
 from tests.compare import assert_same, duckdb_rows
 
 
@@ -28,6 +28,35 @@ def test_exchange_dip_and_gap(spark):
     assert shares == pytest.approx({at(2, 45): 0.375, at(3): 1.5, at(3, 15): 0.5})
 
 
+def test_balance_takes_each_register_for_itself(spark, scratch_dir):
+    """Payloads are made up for the test: a repeated key, a refused value, and a meter without feed-in."""
+    imported, exported = '"total_power_import_t1_kwh"', '"total_power_export_t2_kwh"'
+    rows = [
+        (1, 1, at(0), at(0), f"{{{imported}: 10, {exported}: 5}}"),
+        (1, 2, at(1), at(1), f"{{{imported}: 99, {imported}: 11.5, {exported}: true}}"),
+        # Half an hour before midnight UTC is the next day in Amsterdam.
+        (1, 3, at(23, 30), at(23, 30), f'{{{imported}: "12", {exported}: 9}}'),
+        (2, 1, at(0), at(0), f"{{{imported}: 1}}"),
+        (2, 2, at(1), at(1), f"{{{imported}: 2}}"),
+        (3, 1, at(0), at(0), f"{{{imported}: 1"),
+        (3, 2, at(0), at(0), None),
+    ]
+    spark.createDataFrame(rows, SNAPSHOT_SCHEMA).write.parquet(f"{scratch_dir}/meter_snapshots.parquet")
+    found = sorted(map(tuple, registers.daily_energy_balance(spark, scratch_dir).collect()))
+    first, second = at(0).date(), at(0).date() + dt.timedelta(days=1)
+    assert found == [
+        (1, first, Decimal("1.5"), None, None),
+        (1, second, Decimal("0.5"), Decimal(4), Decimal("-3.5")),
+        (2, first, Decimal(1), None, None),
+    ]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_balance_matches_reference_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same(registers.daily_energy_balance(spark, data_dir), *duckdb_rows(data_dir, registers.DAILY_ENERGY_BALANCE_SQL))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_daily_use_matches_reference_sql(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
