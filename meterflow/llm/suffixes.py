@@ -4,7 +4,7 @@ Of all suffixes of the corpus only those are retained that start at a
 minimiser: the place with the lowest hash among some successive ones, half as
 many as a match has words at least.  The choice depends on the words alone, so
 two copies of a passage retain suffixes at the same words.  Retained suffixes are sorted by their
-first words and compared with their neighbours; where neighbours agree, matches
+first words, over ranges of them, and compared with their neighbours; where neighbours agree, matches
 are extended left and right, word by word, as far as the texts agree.
 
 The two texts of a match lie in different groups.  So a match first takes
@@ -23,9 +23,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.packing import NO_ID, group_count, grouped_texts, in_order, unpack
-from meterflow.llm.passages import ROW, WORD, earlier_windows, joined, repeated_heads
-from meterflow.llm.words import word_hashes
+from meterflow.llm.packing import NO_ID, group_count, grouped_texts, in_order, pack, unpack
+from meterflow.llm.passages import ROW, WORD, earlier_windows, joined, places_in
+from meterflow.llm.words import window_hashes, word_hashes
 from meterflow.session import ship_package
 
 SIDES = ["left", "right"]
@@ -39,6 +39,56 @@ def minimisers(rolling: np.ndarray, span: int) -> np.ndarray:
     return np.unique(lowest + np.arange(len(lowest)))
 
 
+def sorted_suffixes(texts: DataFrame, ranges: int, depth: int) -> DataFrame:
+    """The sparse suffix array: retained suffixes in the order of their first ``depth`` words.
+
+    Returns ``suffix`` with two bytes of each word's hash, and the ``home`` and ``place`` of its start, in
+    as many partitions as there are ``ranges``.  Suffixes that start alike are in the same partition.  Of
+    those that start alike in one group, the group sends a single one, with all their ``places``.
+    """
+
+    def retain(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        heads, suffixes, places = [], [], []
+        for row, text in enumerate(in_order(group)["text"]):
+            words = word_hashes(text)
+            rolling = window_hashes(words, depth)
+            kept = minimisers(rolling, depth)
+            if len(kept):
+                heads.append(rolling[kept])
+                suffixes.append(np.lib.stride_tricks.sliding_window_view(words.astype(np.uint16), depth)[kept])
+                places.append(places_in(row, kept))
+        if not heads:
+            return pd.DataFrame()
+        alike = pack(joined(heads, np.uint64), "head", places=joined(places, np.int64))
+        first = np.unique(joined(heads, np.uint64), return_index=True)[1]
+        suffixes = np.concatenate(suffixes)[first]
+        return pd.DataFrame({"suffix": [s.tobytes() for s in suffixes], "home": key[0], "places": alike["places"]})
+
+    suffixes = texts.groupBy("home").applyInPandas(retain, "suffix binary, home int, places binary")
+    return suffixes.repartitionByRange(ranges, "suffix").sortWithinPartitions("suffix")
+
+
+def agreeing_neighbours(suffixes: DataFrame) -> DataFrame:
+    """Starts of the sorted suffixes that agree with a neighbour, as ``home`` and packed ``places``."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, agreed = None, False
+        for rows in batches:
+            # The last suffix of a batch waits for its next neighbour.
+            rows = pd.concat([last, rows], ignore_index=True)
+            words = np.frombuffer(b"".join(rows["suffix"]), np.uint16).reshape(len(rows), -1)
+            alike = (words[1:] == words[:-1]).all(axis=1)
+            repeated = np.r_[agreed, alike] | np.r_[alike, False]
+            # Suffixes of one group that start alike are neighbours already.
+            repeated |= rows["places"].str.len().to_numpy() > 8
+            last, agreed = rows[-1:], repeated[-1]
+            yield rows.loc[repeated[:-1].nonzero()[0], ["home", "places"]]
+        if last is not None and agreed:
+            yield last[["home", "places"]]
+
+    return suffixes.mapInPandas(compare, "home int, places binary")
+
+
 def _around(group: pd.DataFrame, places: pd.Series, n_words: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Word hashes to the left (backwards) and to the right of some runs of words, in order of their places."""
     last, words = None, None
@@ -161,7 +211,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         }
         return pd.DataFrame(out).drop_duplicates().drop(columns=["row", "from_row"])
 
-    hits = repeated_heads(texts, groups, head, lambda rolling: minimisers(rolling, head), probes=False)
+    hits = agreeing_neighbours(sorted_suffixes(texts, groups, head))
     windows = earlier_windows(texts, hits, groups, min_words, head)
     answered = {"home": "int", "place": "long", "n_words": "long", "from_place": "long", "match_id": "long"}
     answered |= {"more_left": "long", "more_right": "long", "left": "binary", "right": "binary"}
