@@ -114,9 +114,8 @@ def land(spark, path, rows):
     spark.createDataFrame(rows, SNAPSHOT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
 
-@pytest.mark.parametrize("stop_at", [None, 1, 2, 3, 4])
-def test_late_readings_correct_each_message_once(spark, scratch_dir, db, monkeypatch, stop_at):
-    """Stops come before each append: to the journal, the readings, the rejects and the corrections."""
+def test_late_readings_correct_each_message_once(spark, scratch_dir, db, monkeypatch):
+    """Runs stop before each append in turn: to the journal, the readings, the rejects and the corrections."""
     path = f"{scratch_dir}/snapshots"
     tables = [f"{db}.{name}" for name in ("readings", "rejects", "corrections", "journal")]
     usual = [snapshot(m, minute) for m in (1, 2) for minute in range(0, 60, 5) if minute != 20]
@@ -125,8 +124,8 @@ def test_late_readings_correct_each_message_once(spark, scratch_dir, db, monkeyp
     given = spark.createDataFrame(spark.table(tables[0]).collect(), READINGS_SCHEMA)
     # Late: one between others, with the day's highest power; a new meter; and refused input.
     land(spark, path, [snapshot(1, 20, active_power_w=5000), snapshot(3, 0), (1, 99, START, START, "{cut off")])
-    if stop_at:
-        append, wanted = store.append, [tables[3], tables[0], tables[1], tables[2]][stop_at - 1]
+    append = store.append
+    for wanted in (tables[3], tables[0], tables[1], tables[2]):
 
         def stopping(rows, table, *rest):
             # The first append to the corrections settles an empty journal.
@@ -138,6 +137,9 @@ def test_late_readings_correct_each_message_once(spark, scratch_dir, db, monkeyp
         with pytest.raises(Stopped):
             corrections.correct_late_readings(spark, path, *tables, n=3)
         monkeypatch.undo()
+        if wanted == tables[1]:
+            # Another run would settle the journal first.
+            assert not spark.table(tables[3]).isEmpty()
     found = corrections.correct_late_readings(spark, path, *tables, n=3)
     assert found.columns == ["meter_id", "reported_at", "channel", "old_content", "new_content"]
 
