@@ -1,14 +1,16 @@
 """Reported against calendar tariff on the stream of landed snapshots.
 
 Of a snapshot's deliveries the first landed one with a usable code counts, and it may
-arrive after the others.  The choice for every snapshot is therefore kept as state, one
-entry each, and an earlier delivery takes back what the old choice counted.  Snapshots
-are never too late, so the state only grows; it lies in RocksDB, and a micro-batch reads
-just the entries of its own snapshots.
+arrive after the others.  The choice for every snapshot is therefore kept as state, and an
+earlier delivery takes back what the old choice counted.  Snapshots are never too late, so
+the state only grows; it lies in RocksDB.  Each access costs far more than the few bytes of
+a choice, so the choices of a meter's snapshots polled within six hours share one entry, and
+a micro-batch reads and writes just the entries of its own snapshots.
 """
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,6 +33,16 @@ COUNTS_DDL = "meter_id BIGINT, polled_day INT, snapshots BIGINT, mismatches BIGI
 # Stands for a missing poll time or day in keys, which hold no nulls.
 NEVER = -(2**31)
 
+# Snapshots that share a state entry: polled in the same six hours or, without a poll time, next in seq.
+ENTRY_MICROS = 6 * 3600 * 1_000_000
+ENTRY_SEQS = 256
+# A choice in an entry: seq, polled, landed, code, day, mismatch.
+CHOICE = struct.Struct("<qqqbib")
+
+
+def entry_of(seq: int, polled: int) -> int:
+    return seq // ENTRY_SEQS if polled == NEVER else polled // ENTRY_MICROS
+
 
 def coded_deliveries(snapshots: DataFrame, tz: str) -> DataFrame:
     """Deliveries that report tariff 1 or 2, with their local ``day`` and whether the calendar disagrees.
@@ -56,28 +68,33 @@ class FirstDeliveries(StatefulProcessor):
     """Counts of a meter's snapshots polled on one day, from the first usable delivery of each."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.chosen = handle.getMapState("chosen", "seq long, polled long", "landed long, code int, day int, mismatch int")
+        self.chosen = handle.getMapState("chosen", "entry long", "choices binary")
         self.counts = handle.getMapState("counts", "day int", "snapshots long, mismatches long")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        first: dict[tuple, tuple] = {}
+        entries: dict[int, dict[tuple, tuple]] = {}
         for frame in rows:
             columns = (frame[c].tolist() for c in ("seq", "polled", "landed", "code", "day", "mismatch"))
             for seq, polled, *delivery in zip(*columns):
+                first = entries.setdefault(entry_of(seq, polled), {})
                 first[seq, polled] = min(first.get((seq, polled), tuple(delivery)), tuple(delivery))
         changes: dict[int, list[int]] = {}
-        for snapshot, delivery in first.items():
-            before = self.chosen.getValue(snapshot) if self.chosen.containsKey(snapshot) else None
-            if before is not None:
-                if tuple(before) <= delivery:
-                    continue
-                change = changes.setdefault(before[2], [0, 0])
-                change[0] -= 1
-                change[1] -= before[3]
-            self.chosen.updateValue(snapshot, delivery)
-            change = changes.setdefault(delivery[2], [0, 0])
-            change[0] += 1
-            change[1] += delivery[3]
+        for entry, first in entries.items():
+            stored = self.chosen.getValue((entry,)) if self.chosen.containsKey((entry,)) else None
+            chosen = {choice[:2]: choice[2:] for choice in CHOICE.iter_unpack(stored[0])} if stored else {}
+            for snapshot, delivery in first.items():
+                before = chosen.get(snapshot)
+                if before is not None:
+                    if before <= delivery:
+                        continue
+                    change = changes.setdefault(before[2], [0, 0])
+                    change[0] -= 1
+                    change[1] -= before[3]
+                chosen[snapshot] = delivery
+                change = changes.setdefault(delivery[2], [0, 0])
+                change[0] += 1
+                change[1] += delivery[3]
+            self.chosen.updateValue((entry,), (b"".join(CHOICE.pack(*s, *d) for s, d in chosen.items()),))
         out = []
         for day, change in changes.items():
             before = self.counts.getValue((day,)) if self.counts.containsKey((day,)) else (0, 0)
