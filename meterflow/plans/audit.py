@@ -13,11 +13,14 @@ from meterflow.sources.tables import read_readings, read_snapshots, table_path
 SOURCE = ("meter_id", "seq", "created_at", "sensor")
 
 
-def source_values(raw: DataFrame) -> DataFrame:
-    """Every usable value in the payloads, once per snapshot and key, whatever its name."""
+def source_values(raw: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Every usable value of the ``sensors`` in the payloads, once per snapshot and sensor.
+
+    The outer explode keeps Spark from filtering on the payload's keys first, which would parse it again.
+    """
     raw = raw.select("meter_id", "seq", reading_time("polled_at", "landed_at").alias("created_at"), "payload")
-    entries = with_entries(with_payload(raw)).select("meter_id", "seq", "created_at", F.explode("_entries").alias("sensor", "v"))
-    values = with_value_check(entries, "v")
+    entries = with_entries(with_payload(raw)).select("meter_id", "seq", "created_at", F.explode_outer("_entries").alias("sensor", "v"))
+    values = with_value_check(entries.join(F.broadcast(sensors), "sensor", "left_semi"), "v")
     return keep_where(values, F.col("value").isNotNull()).select(*SOURCE, F.col("value").alias("source")).distinct()
 
 
@@ -27,8 +30,10 @@ def audit_stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     Copies of a stored reading are listed once, with their number.  Snapshots
     are reduced to their values before they are matched, so no payload is shuffled.
     """
-    stored = read_readings(spark, data_dir).groupBy(*SOURCE, "value").agg(F.count("*").alias("copies"))
-    matched = stored.join(source_values(read_snapshots(spark, table_path(data_dir, "meter_snapshots"))), list(SOURCE), "left")
+    readings = read_readings(spark, data_dir)
+    stored = readings.groupBy(*SOURCE, "value").agg(F.count("*").alias("copies"))
+    sources = source_values(read_snapshots(spark, table_path(data_dir, "meter_snapshots")), readings.select("sensor").distinct())
+    matched = stored.join(sources, list(SOURCE), "left")
     judged = matched.groupBy(*SOURCE, "value", "copies").agg(
         F.min("source").alias("source_value"), F.coalesce(F.bool_or(F.col("source") == F.col("value")), F.lit(False)).alias("found")
     )

@@ -8,6 +8,7 @@ import uuid
 import pandas as pd
 import pytest
 
+from meterflow.plans import audit
 from meterflow.schemas import SNAPSHOT_SCHEMA
 from meterflow.streaming import tariffs
 
@@ -18,12 +19,14 @@ def optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("job", ["tariffs"])
+@pytest.mark.parametrize("job", ["audit", "tariffs"])
 def test_payload_is_parsed_once(spark, scratch_dir, job):
     path = f"{scratch_dir}/{uuid.uuid4().hex}"
     spark.createDataFrame([(1, 1, AT, AT, '{"a": 1, "active_tariff": 1}')], SNAPSHOT_SCHEMA).write.parquet(path)
     raw = spark.read.parquet(path)
-    if job == "tariffs":
+    if job == "audit":
+        found = audit.source_values(raw, spark.createDataFrame([("a",)], "sensor string"))
+    elif job == "tariffs":
         found = tariffs.coded_deliveries(raw, "UTC")
     assert optimized(found).count("end of payload\"]") == 1
     assert found.count() == 1
