@@ -45,12 +45,14 @@ def changed_messages(fresh: DataFrame, stored: DataFrame, days: Sequence[dt.date
     later = store.stage(later.select(*READING_COLUMNS), "later")
 
     quarters = later.join(begins, "meter_id").select("meter_id", quarter_end_boundary("created_at").alias("b"), "cause.created_at")
-    quarters = quarters.where("b >= created_at").select("meter_id", "b").distinct()
+    quarters = store.stage(quarters.where("b >= created_at").select("meter_id", "b").distinct(), "quarters")
     touched = fresh.select("meter_id", local_day("created_at", tz).alias("_local")).distinct()
 
     def messages(rows: DataFrame) -> DataFrame:
         same_days = rows.withColumn("_local", local_day("created_at", tz)).join(touched, ["meter_id", "_local"], "left_semi")
-        usage = reports.usage_reports_backfill(earlier.select(*READING_COLUMNS).unionByName(rows), tz, n, quarters)
+        # Numbering reads all these days, and the reports look up positions several times.
+        positions = store.stage(reports.register_positions(earlier.select(*READING_COLUMNS).unionByName(rows)), "positions")
+        usage = reports.usage_reports_at(positions, quarters, tz, n)
         return usage.unionByName(reports.daily_report(same_days.drop("_local"), tz))
 
     given = messages(later).withColumnRenamed("content", "old_content")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from decimal import Decimal
 
 import pandas as pd
 import pytest
 
-from meterflow.plans import audit
-from meterflow.schemas import SNAPSHOT_SCHEMA
+from meterflow.plans import audit, corrections
+from meterflow.schemas import READINGS_SCHEMA, SNAPSHOT_SCHEMA
+from meterflow.sources import store
 from meterflow.streaming import tariffs
 
 AT = dt.datetime(2026, 3, 4, 12)
@@ -60,3 +62,13 @@ def test_snapshots_of_some_hours_share_a_state_entry():
     (out,) = counter.handleInputRows((7, 2), iter([rows.assign(landed=0, mismatch=0)]), None)
     assert out.values.tolist() == [[7, 2, 500, 0, 2]]
     assert counter.chosen.calls <= 6
+
+
+def test_corrections_number_the_readings_once(spark, scratch_dir):
+    def readings(minutes):
+        times = [AT + dt.timedelta(minutes=m) for m in minutes]
+        rows = [(1, i, t, "total_gas_m3", Decimal(i), t.date()) for i, t in enumerate(times)]
+        return spark.createDataFrame(rows, READINGS_SCHEMA)
+
+    changed = corrections.changed_messages(store.stage(readings([5])), store.stage(readings(range(10, 60, 10))), [AT.date()], n=3)
+    assert "_run" not in optimized(changed)
