@@ -15,10 +15,11 @@ yet settled, so state is bounded by the lateness, not by the history.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from decimal import Decimal
 from zoneinfo import ZoneInfo
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,8 @@ from meterflow.streaming.sources import readings_stream, trigger_kwargs
 
 DEFAULT_TRIGGER = "30 seconds"
 QUARTER_US = QUARTER_SECONDS * 1_000_000
+# New readings of a key held in memory before those without effect are dropped.
+GATHERED_ROWS = 100_000
 
 
 def _sink(df: DataFrame, sink_path: str, checkpoint: str, trigger: str | None) -> StreamingQuery:
@@ -175,8 +178,8 @@ QUARTER_OUTPUT = StructType(
         StructField("usage", SUM_TYPE),
     ]
 )
-# Per series: the last settled reading, the settled horizon and the pending
-# readings as JSON [epoch micros, seq, value text].
+# Per series: the last settled reading, the settled horizon and the first and last
+# pending reading of each quarter hour as JSON [epoch micros, seq, value text].
 QUARTER_STATE = StructType(
     [
         StructField("last_at", LongType()),
@@ -187,50 +190,84 @@ QUARTER_STATE = StructType(
 )
 
 
-def _add_pending(pending: dict, frames: Iterator[pd.DataFrame], settled_to, sensor_col: bool = False) -> None:
-    """Merge new rows into ``pending``; a repeated key keeps the lowest (seq, value)."""
+def _units(value: str) -> int:
+    return int(Decimal(value).scaleb(3))
+
+
+def _decimal(units: int) -> Decimal:
+    return Decimal(units).scaleb(-3)
+
+
+def _with_units(readings: DataFrame) -> DataFrame:
+    """Add the value in thousandths, which pandas holds as integers."""
+    return readings.withColumn("units", (F.col("value") * 1000).cast("long"))
+
+
+def _one_per_time(rows: np.ndarray) -> np.ndarray:
+    """Rows ``(register, time, seq, units)`` in order; a repeated register and time keeps the lowest (seq, units)."""
+    rows = rows[np.lexsort(rows.T[::-1])]
+    repeated = (rows[1:, :2] == rows[:-1, :2]).all(axis=1)
+    return rows[np.append(True, ~repeated)[: len(rows)]]
+
+
+def _pending_rows(
+    pending: list, frames: Iterator[pd.DataFrame], settled_to: int | None, needed: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Pending and new rows that are still ``needed``; others are dropped each time many have gathered."""
+    held = [np.array(pending, dtype=np.int64).reshape(-1, 4)]
+    count, limit = len(pending), GATHERED_ROWS
     for pdf in frames:
-        ts = state_codec.micros(pdf["created_at"])
-        sensors = pdf["sensor"].tolist() if sensor_col else [None] * len(ts)
-        for t, seq, value, sensor in zip(ts, pdf["seq"].tolist(), pdf["value"].tolist(), sensors):
-            if settled_to is not None and t <= settled_to:
-                continue
-            k = (sensor, t) if sensor_col else t
-            cand = (int(seq), Decimal(value))
-            if k not in pending or cand < pending[k]:
-                pending[k] = cand
+        at = pdf["created_at"].to_numpy("datetime64[us]").astype(np.int64)
+        register = pdf["register"].astype("int64") if "register" in pdf else np.zeros_like(at)
+        rows = np.column_stack([register, at, pdf["seq"].astype("int64"), pdf["units"].astype("int64")])
+        held.append(rows if settled_to is None else rows[rows[:, 1] > settled_to])
+        count += len(held[-1])
+        if count > limit:
+            held = [needed(np.concatenate(held))]
+            count = len(held[0])
+            limit = max(GATHERED_ROWS, 2 * count)
+    return needed(np.concatenate(held))
+
+
+def quarter_ends(rows: np.ndarray) -> np.ndarray:
+    """The first and last reading of each quarter hour: the steps between them add up to their difference."""
+    rows = _one_per_time(rows)
+    quarter = rows[:, 1] // QUARTER_US
+    change = quarter[1:] != quarter[:-1]
+    return rows[np.append(True, change)[: len(rows)] | np.append(change, True)[: len(rows)]]
 
 
 def quarter_state_fn(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     meter_id, sensor = key
     if state.exists:
         last_at, last_value, settled_to, pending_json = state.get
-        last_value = Decimal(last_value) if last_value is not None else None
-        pending = {int(t): (int(s), Decimal(v)) for t, s, v in state_codec.loads(pending_json, [])}
+        last_value = _units(last_value) if last_value is not None else None
+        stored = [(0, t, s, _units(v)) for t, s, v in state_codec.loads(pending_json, [])]
     else:
-        last_at, last_value, settled_to, pending = None, None, None, {}
-    _add_pending(pending, frames, settled_to)
+        last_at, last_value, settled_to, stored = None, None, None, []
+    pending = _pending_rows(stored, frames, settled_to, quarter_ends)
     wm = state_codec.watermark_micros(state)
-    sums: dict[int, Decimal] = {}
+    sums: dict[int, int] = {}
     if wm is not None:
         horizon = (wm // QUARTER_US) * QUARTER_US  # quarters ending at or before the watermark
-        for t in sorted(x for x in pending if x < horizon):
-            value = pending.pop(t)[1]
+        closed = pending[:, 1] < horizon
+        for _, t, _, value in pending[closed].tolist():
             if last_value is not None:
                 q = (t // QUARTER_US) * QUARTER_US
-                sums[q] = sums.get(q, Decimal(0)) + (value - last_value)
+                sums[q] = sums.get(q, 0) + (value - last_value)
             last_at, last_value = t, value
+        pending = pending[~closed]
         settled_to = horizon - 1 if settled_to is None else max(settled_to, horizon - 1)
     state.update(
         (
             last_at,
-            None if last_value is None else str(last_value),
+            None if last_value is None else str(_decimal(last_value)),
             settled_to,
-            state_codec.dumps([[t, s, str(v)] for t, (s, v) in sorted(pending.items())]),
+            state_codec.dumps([[t, s, str(_decimal(v))] for _, t, s, v in pending.tolist()]),
         )
     )
-    if pending:
-        first = min(pending)
+    if len(pending):
+        first = int(pending[0, 1])
         state_codec.set_timeout(state, (first // QUARTER_US + 1) * QUARTER_US)
     if sums:
         qs = sorted(sums)
@@ -239,14 +276,15 @@ def quarter_state_fn(key: tuple, frames: Iterator[pd.DataFrame], state: GroupSta
                 "meter_id": [meter_id] * len(qs),
                 "sensor": [sensor] * len(qs),
                 "window_start": state_codec.timestamps(qs),
-                "usage": [sums[q] for q in qs],
+                "usage": [_decimal(sums[q]) for q in qs],
             }
         )
 
 
 def quarter_hour_usage_stream(readings: DataFrame, lateness: str = "1 hour") -> DataFrame:
     """Register steps per series summed per UTC quarter hour, emitted once the quarter is closed."""
-    regs = readings.filter(F.col("sensor").isin(list(REGISTERS))).select(*SERIES, "created_at", "seq", "value")
+    regs = readings.filter(F.col("sensor").isin(list(REGISTERS)))
+    regs = _with_units(regs).select(*SERIES, "created_at", "seq", "units")
     return (
         regs.withWatermark("created_at", lateness)
         .groupBy(*SERIES)
@@ -280,6 +318,20 @@ REPORT_OUTPUT = StructType(
         StructField("content", StringType()),
     ]
 )
+def _add_pending(pending: dict, frames: Iterator[pd.DataFrame], settled_to, sensor_col: bool = False) -> None:
+    """Merge new rows into ``pending``; a repeated key keeps the lowest (seq, value)."""
+    for pdf in frames:
+        ts = state_codec.micros(pdf["created_at"])
+        sensors = pdf["sensor"].tolist() if sensor_col else [None] * len(ts)
+        for t, seq, value, sensor in zip(ts, pdf["seq"].tolist(), pdf["value"].tolist(), sensors):
+            if settled_to is not None and t <= settled_to:
+                continue
+            k = (sensor, t) if sensor_col else t
+            cand = (int(seq), Decimal(value))
+            if k not in pending or cand < pending[k]:
+                pending[k] = cand
+
+
 # Per meter: the newest n settled values of each register, the settled
 # horizon and the pending readings (any sensor), all as JSON.
 REPORT_STATE = StructType(
