@@ -8,8 +8,9 @@
   boundary the watermark has passed.
 
 The last two keep per-key state in ``applyInPandasWithState``: only the
-last settled reading (or the last ``n`` per register) plus the readings not
-yet settled, so state is bounded by the lateness, not by the history.
+last settled reading (or the last ``n`` per register) plus those readings not
+yet settled that count at the end of their quarter hour.  State is bounded by
+the time not yet settled, not by the history or by how often a meter is read.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterator
 from decimal import Decimal
+from functools import lru_cache
 from zoneinfo import ZoneInfo
 
 import numpy as np
@@ -318,22 +320,9 @@ REPORT_OUTPUT = StructType(
         StructField("content", StringType()),
     ]
 )
-def _add_pending(pending: dict, frames: Iterator[pd.DataFrame], settled_to, sensor_col: bool = False) -> None:
-    """Merge new rows into ``pending``; a repeated key keeps the lowest (seq, value)."""
-    for pdf in frames:
-        ts = state_codec.micros(pdf["created_at"])
-        sensors = pdf["sensor"].tolist() if sensor_col else [None] * len(ts)
-        for t, seq, value, sensor in zip(ts, pdf["seq"].tolist(), pdf["value"].tolist(), sensors):
-            if settled_to is not None and t <= settled_to:
-                continue
-            k = (sensor, t) if sensor_col else t
-            cand = (int(seq), Decimal(value))
-            if k not in pending or cand < pending[k]:
-                pending[k] = cand
-
-
-# Per meter: the newest n settled values of each register, the settled
-# horizon and the pending readings (any sensor), all as JSON.
+# Per meter: the newest n settled values of each register, the settled horizon
+# and, for each boundary, the newest n pending readings of each register and one
+# of any other sensor, all as JSON.
 REPORT_STATE = StructType(
     [
         StructField("history", StringType()),
@@ -343,57 +332,74 @@ REPORT_STATE = StructType(
 )
 
 
+@lru_cache(maxsize=100_000)
 def _is_peak(t_us: int, zone: ZoneInfo) -> bool:
     local = dt.datetime.fromtimestamp(t_us / 1_000_000, tz=dt.timezone.utc).astimezone(zone)
     return local.weekday() < 5 and 7 <= local.hour <= 22
 
 
+def boundaries(times: np.ndarray) -> np.ndarray:
+    """The quarter-hour boundary b of each time t in (b - 15 min, b]."""
+    return -(-times // QUARTER_US) * QUARTER_US
+
+
+def newest_due(rows: np.ndarray, n: int) -> np.ndarray:
+    """The newest ``n`` readings of each register up to each boundary, and one of the other sensors (register 0)."""
+    rows = _one_per_time(rows)
+    due = boundaries(rows[:, 1])
+    change = (due[1:] != due[:-1]) | (rows[1:, 0] != rows[:-1, 0])
+    ends = np.flatnonzero(np.append(change, True)[: len(rows)])
+    place = np.arange(len(rows))
+    newer = ends[np.searchsorted(ends, place)] - place
+    return rows[newer < np.where(rows[:, 0] > 0, n, 1)]
+
+
 def report_state_fn(n: int, tz: str):
     zone = ZoneInfo(tz)
+    names = ("", *REGISTERS)
+    numbers = {name: i for i, name in enumerate(names)}
 
     def fn(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (meter_id,) = key
         if state.exists:
             history_json, settled_to, pending_json = state.get
-            history = {s: [Decimal(v) for v in vals] for s, vals in state_codec.loads(history_json, {}).items()}
-            pending = {(s, int(t)): (int(q), Decimal(v)) for s, t, q, v in state_codec.loads(pending_json, [])}
+            history = {s: [_units(v) for v in vals] for s, vals in state_codec.loads(history_json, {}).items()}
+            stored = [(numbers.get(s, 0), t, q, _units(v)) for s, t, q, v in state_codec.loads(pending_json, [])]
         else:
-            history, settled_to, pending = {}, None, {}
-        _add_pending(pending, frames, settled_to, sensor_col=True)
+            history, settled_to, stored = {}, None, []
+        pending = _pending_rows(stored, frames, settled_to, lambda rows: newest_due(rows, n))
         wm = state_codec.watermark_micros(state)
         rows = []
         if wm is not None:
             horizon = (wm // QUARTER_US) * QUARTER_US  # boundaries b <= watermark
+            passed = boundaries(pending[:, 1]) <= horizon
             due: dict[int, list] = {}
-            for (s, t) in list(pending):
-                b = -(-t // QUARTER_US) * QUARTER_US  # boundary with t in (b - 15 min, b]
-                if b <= horizon:
-                    due.setdefault(b, []).append((t, s))
+            for (register, _, _, value), b in zip(pending[passed].tolist(), boundaries(pending[passed, 1]).tolist()):
+                due.setdefault(b, []).append((register, value))
+            pending = pending[~passed]
             for b in sorted(due):
-                for t, s in sorted(due[b]):
-                    value = pending.pop((s, t))[1]
-                    if s in REGISTERS:
-                        hist = history.setdefault(s, [])
+                for register, value in due[b]:
+                    if register:
+                        hist = history.setdefault(names[register], [])
                         hist.append(value)
                         del hist[:-n]
-                register = T2 if _is_peak(b, zone) else T1
-                power = history.get(register, [])
+                power = history.get(T2 if _is_peak(b, zone) else T1, [])
                 if len(power) >= n:
-                    usage = power[-1] - power[-n]
+                    usage = _decimal(power[-1] - power[-n])
                     rows.append((b, CHANNEL_WARN_POWER, TEMPLATE_WARN_POWER % decimal_text(usage)))
                 gas = history.get(GAS, [])
                 if len(gas) >= n and gas[-1] - gas[-n] > 0:
-                    rows.append((b, CHANNEL_WARN_GAS, TEMPLATE_WARN_GAS % decimal_text(gas[-1] - gas[-n])))
+                    rows.append((b, CHANNEL_WARN_GAS, TEMPLATE_WARN_GAS % decimal_text(_decimal(gas[-1] - gas[-n]))))
             settled_to = horizon if settled_to is None else max(settled_to, horizon)
         state.update(
             (
-                state_codec.dumps({s: [str(v) for v in vals] for s, vals in history.items()}),
+                state_codec.dumps({s: [str(_decimal(v)) for v in vals] for s, vals in history.items()}),
                 settled_to,
-                state_codec.dumps([[s, t, q, str(v)] for (s, t), (q, v) in sorted(pending.items())]),
+                state_codec.dumps([[names[r], t, q, str(_decimal(v))] for r, t, q, v in pending.tolist()]),
             )
         )
-        if pending:
-            first = min(t for _, t in pending)
+        if len(pending):
+            first = int(pending[:, 1].min())
             state_codec.set_timeout(state, -(-first // QUARTER_US) * QUARTER_US)
         if rows:
             yield pd.DataFrame(
@@ -410,8 +416,10 @@ def report_state_fn(n: int, tz: str):
 
 def usage_reports_stream(readings: DataFrame, tz: str = "UTC", n: int = 30, lateness: str = "1 hour") -> DataFrame:
     """The quarter-hour usage report per meter at every boundary the watermark has passed."""
+    register = F.coalesce(F.array_position(F.array(*map(F.lit, REGISTERS)), F.col("sensor")), F.lit(0))
     return (
-        readings.select("meter_id", "sensor", "created_at", "seq", "value")
+        _with_units(readings)
+        .select("meter_id", register.alias("register"), "created_at", "seq", "units")
         .withWatermark("created_at", lateness)
         .groupBy("meter_id")
         .applyInPandasWithState(

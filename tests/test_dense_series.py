@@ -48,3 +48,13 @@ def test_quarter_hours_keep_two_pending_readings(monkeypatch):
     assert len(json.loads(state.get[-1])) == 8
     out = settled(aggregates.quarter_state_fn, (7, T1), state, 1)
     assert out["usage"].tolist() == [Decimal("0.899"), Decimal("0.900"), Decimal("0.900"), Decimal("0.900")]
+
+
+def test_reports_keep_the_newest_pending_readings(monkeypatch):
+    monkeypatch.setattr(aggregates, "GATHERED_ROWS", 50)
+    fn, state = aggregates.report_state_fn(3, "UTC"), State()
+    assert not list(fn((7,), frames(range(1, 3601), register=1), state))
+    assert not list(fn((7,), frames(range(1, 3601), register=0), state))
+    assert len(json.loads(state.get[-1])) == 4 * (3 + 1)
+    out = settled(fn, (7,), state, 1)
+    assert out["content"].tolist() == ["0.002 KWh verbruikt in 15 minuten"] * 4
