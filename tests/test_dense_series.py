@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import uuid
 from decimal import Decimal
 
 import pandas as pd
 
+from meterflow.operators import ingest
 from meterflow.schemas import T1
 from meterflow.streaming import aggregates
 
@@ -58,3 +60,16 @@ def test_reports_keep_the_newest_pending_readings(monkeypatch):
     assert len(json.loads(state.get[-1])) == 4 * (3 + 1)
     out = settled(fn, (7,), state, 1)
     assert out["content"].tolist() == ["0.002 KWh verbruikt in 15 minuten"] * 4
+
+
+def test_rows_of_one_file_are_dealt_over_tasks(spark, scratch_dir):
+    path = f"{scratch_dir}/{uuid.uuid4().hex}"
+    spark.range(10_000).coalesce(1).write.parquet(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        scan = spark.read.parquet(path)
+        assert scan.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        assert "RebalancePartitions" in ingest.spread(scan)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
