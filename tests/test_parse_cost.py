@@ -9,6 +9,7 @@ from decimal import Decimal
 import pandas as pd
 import pytest
 
+from meterflow.operators import ingest
 from meterflow.plans import audit, corrections
 from meterflow.schemas import READINGS_SCHEMA, SNAPSHOT_SCHEMA
 from meterflow.sources import store
@@ -72,3 +73,14 @@ def test_corrections_number_the_readings_once(spark, scratch_dir):
 
     changed = corrections.changed_messages(store.stage(readings([5])), store.stage(readings(range(10, 60, 10))), [AT.date()], n=3)
     assert "_run" not in optimized(changed)
+
+
+def test_stored_readings_are_compared_without_grouping(spark):
+    def readings(*rows):
+        rows = [(meter, seq, AT, "total_gas_m3", Decimal(value), AT.date()) for meter, seq, value in rows]
+        return spark.createDataFrame(rows, READINGS_SCHEMA)
+
+    stored = readings((1, 5, 1), (1, 3, 1), (2, 5, 1), (2, 6, 1), (3, 5, 2), (4, 5, 2), (5, None, 1))
+    ahead = ingest.ahead_of_stored(readings((1, 4, 1), (2, 4, 1), (3, 5, 1), (4, 5, 2), (5, 1, 1), (6, 9, 9)), stored)
+    assert sorted(row["meter_id"] for row in ahead.collect()) == [2, 3, 6]
+    assert "Aggregate" not in optimized(ahead)
