@@ -1,79 +1,117 @@
-"""A trie over word ids whose leaves are hash tables, for counting word sequences inside tasks.
+"""A trie over word ids whose leaves are tables, for counting word sequences inside tasks.
 
-A sequence is the bytes of its word ids, ``ID_BYTES`` each.  The first ids lead
-through nodes; what follows them is counted in a hash container.  A container
-that grows too large bursts into a node with a container for each next id, so
-the trie is deep only where many sequences share their start.
+A sequence is a row of word ids, filled up with zeros, or the bytes of its ids, ``ID_BYTES``
+each.  A container holds the sequences whose first ids lie in a range; one that grows
+too large bursts into two with half the range each.  Rows are added and counted by whole arrays.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 
 ID_BYTES = 4
+# Rows that wait until they are sorted and dealt to the containers together.
+ROWS_WAITING = 2**18
+
+
+def counted(table: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a table of word ids, in order, and the sums of their counts."""
+    bits = int(table.max(initial=1)).bit_length()
+    keys = []
+    for at in range(0, table.shape[1], 63 // bits):
+        key = np.zeros(len(table), np.int64)
+        for column in table[:, at : at + 63 // bits].T:
+            key = key << bits | column
+        keys.append(key)
+    order = np.lexsort(keys[::-1])
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([np.diff(key[order]) != 0 for key in keys])
+    starts = np.flatnonzero(new)
+    return table[order[starts]], np.add.reduceat(times[order], starts) if len(starts) else times
 
 
 class HatTrie:
-    """Counts of byte strings made of whole word ids.
+    """Counts of sequences of up to ``width`` word ids.
 
-    ``burst_at`` is the number of distinct strings that a container may hold.
+    ``burst_at`` is the number of rows that a container may hold, unless all start with the same id.
     """
 
-    def __init__(self, burst_at: int = 4096):
-        self.burst_at = burst_at
-        self.root: dict[bytes, dict] = {}
-        self.sizes: Counter[bytes] = Counter()
+    def __init__(self, burst_at: int = 2**16, width: int = 5):
+        self.burst_at, self.width = burst_at, width
+        self.starts = [0]
+        self.containers: list[list[tuple[np.ndarray, np.ndarray]]] = [[]]
+        self.waiting: list[np.ndarray] = []
+        self.held = self.new = 0
 
     def __len__(self) -> int:
-        """The number of distinct strings held."""
-        return self.sizes.total()
+        """The number of rows held; a sequence may have several until it is spilled."""
+        return self.held + self.new
+
+    def add_rows(self, table: np.ndarray) -> None:
+        self.waiting.append(table)
+        self.new += len(table)
+        if self.new >= ROWS_WAITING:
+            self._deal()
+
+    def _deal(self) -> None:
+        if not self.new:
+            return
+        table = np.concatenate(self.waiting)
+        table, times = counted(table, np.ones(len(table), np.int64))
+        self.waiting, self.new = [], 0
+        self.held += len(table)
+        cuts = [0, *np.searchsorted(table[:, 0], self.starts[1:]).tolist(), len(table)]
+        for container, (start, end) in zip(self.containers, pairwise(cuts)):
+            if start < end:
+                container.append((table[start:end], times[start:end]))
+        for n in reversed(range(len(self.containers))):
+            self._burst(n)
+
+    def _burst(self, n: int) -> None:
+        blocks = self.containers[n]
+        if sum(len(times) for _, times in blocks) <= self.burst_at:
+            return
+        firsts = np.concatenate([table[:, 0] for table, _ in blocks])
+        middle = int(np.median(firsts))
+        middle += middle == firsts.min()
+        if middle > firsts.max():
+            return
+        cuts = [np.searchsorted(table[:, 0], middle) for table, _ in blocks]
+        self.starts.insert(n + 1, middle)
+        self.containers[n : n + 1] = [
+            [(table[:cut], times[:cut]) for (table, times), cut in zip(blocks, cuts) if cut],
+            [(table[cut:], times[cut:]) for (table, times), cut in zip(blocks, cuts) if cut < len(times)],
+        ]
+        self._burst(n + 1)
+        self._burst(n)
+
+    def spill_rows(self, keep: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Empty whole containers, the largest first, until at most ``keep`` rows are left.
+
+        Yields each container's sequences in order, with their counts.
+        """
+        self._deal()
+        sizes = [sum(len(times) for _, times in blocks) for blocks in self.containers]
+        for n in np.argsort(sizes)[::-1].tolist():
+            if self.held <= keep:
+                return
+            blocks, self.containers[n] = self.containers[n], []
+            self.held -= sizes[n]
+            yield counted(*map(np.concatenate, zip(*blocks)))
 
     def add(self, strings: Iterable[bytes]) -> None:
-        for string in strings:
-            node, at = self.root, 0
-            while True:
-                head, at = string[at : at + ID_BYTES], at + ID_BYTES
-                below = node.get(head)
-                if below is None:
-                    below = node[head] = Counter()
-                if isinstance(below, Counter):
-                    break
-                node = below
-            rest = string[at:]
-            if rest not in below:
-                self.sizes[string[:ID_BYTES]] += 1
-            below[rest] += 1
-            if len(below) > self.burst_at:
-                node[head] = self._burst(below)
-
-    @staticmethod
-    def _burst(container: Counter) -> dict:
-        node: dict[bytes, Counter] = {}
-        for rest, times in container.items():
-            node.setdefault(rest[:ID_BYTES], Counter())[rest[ID_BYTES:]] = times
-        return node
-
-    def _strings(self, node: dict, start: bytes) -> Iterator[tuple[bytes, int]]:
-        for head in sorted(node):
-            below = node[head]
-            if isinstance(below, Counter):
-                yield from ((start + head + rest, below[rest]) for rest in sorted(below))
-            else:
-                yield from self._strings(below, start + head)
+        """Add sequences that are given as bytes."""
+        size = self.width * ID_BYTES
+        packed = b"".join(string.ljust(size, b"\0") for string in strings)
+        self.add_rows(np.frombuffer(packed, f">u{ID_BYTES}").astype(np.int64).reshape(-1, self.width))
 
     def spill(self, keep: int = 0) -> Iterator[tuple[bytes, int]]:
-        """Remove whole subtrees, the largest first, until at most ``keep`` strings are left.
-
-        Yields each subtree's strings with their counts, in order.
-        """
-        for first, size in self.sizes.most_common():
-            if len(self) <= keep:
-                return
-            del self.sizes[first]
-            yield from self._strings({first: self.root.pop(first)}, b"")
+        """The same as ``spill_rows``, with each sequence as bytes."""
+        for table, times in self.spill_rows(keep):
+            yield from zip(id_strings(table), times.tolist())
 
 
 def prefix_counts(run: Iterable[tuple[bytes, int]], shortest: int) -> Iterator[tuple[bytes, int]]:

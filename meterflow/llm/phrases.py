@@ -4,8 +4,9 @@ Texts are split into pieces at punctuation and line ends, and pieces into words.
 A first pass counts words and pairs of neighbouring words.  A phrase can only be
 frequent if all its pairs are, so the second pass counts, from every position, the
 longest run of words joined by frequent pairs.  It does so in a burst trie of word
-ids (``hattrie``) that spills whole subtrees as sorted runs; the runs of a prefix are
-merged in one partition.
+ids (``hattrie``) that spills whole subtrees in order.  The runs that begin with the same
+pair are merged in one partition, where every phrase that they begin with is counted.  So at
+most one row leaves a task for each word of text, however many phrases are frequent.
 
 Frequent pairs are known to the tasks by a bitmap of fixed size.  Where two pairs
 share a bit, a rare phrase may be counted and dropped later; no frequent one is missed.
@@ -13,15 +14,16 @@ share a bit, a rare phrase may be counted and dropped later; no frequent one is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.hattrie import HatTrie, id_strings, prefix_counts
+from meterflow.llm.hattrie import HatTrie
 from meterflow.llm.words import BASE
 from meterflow.session import ship_package
 from meterflow.sources.store import stage
@@ -33,6 +35,8 @@ _FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.;:!?\n\x0b\x0c\r", b"abcd
 PAIR_BITS = 2**27
 # Bits in each row that Spark's bitmap functions build.
 ROW_BITS = 2**15
+# Runs are dealt out by their first three words where their first two are a larger share of all words than this.
+COMMON_SHARE = 0.001
 
 # What a task holds before it passes counts on: words of text, distinct words, and strings in the trie.
 WORDS_HELD = 4_000_000
@@ -82,7 +86,8 @@ def _rows(columns: dict[str, list | np.ndarray], types: pa.Schema) -> Iterator[p
 
 
 _PARTS = pa.schema([("lang", pa.string()), ("word", pa.string()), ("pair", pa.int64()), ("times", pa.int64())])
-_PHRASES = pa.schema([("lang", pa.string()), ("head", pa.string()), ("phrase", pa.string()), ("times", pa.int64())])
+_RUNS = pa.schema([("lang", pa.string()), ("head", pa.int64()), ("phrase", pa.binary()), ("shortest", pa.int32()), ("times", pa.int64())])
+_PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("times", pa.int64())])
 
 
 def count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,26 +120,45 @@ def count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from passed_on()
 
 
-def count_runs(is_frequent: Callable[[np.ndarray], np.ndarray], longest: int) -> Callable:
-    """A function that counts phrases of 2 to ``longest`` words in which all pairs are frequent.
-
-    Its rows are ``lang``, ``head`` (the first words, which name the partition), ``phrase`` and ``times``.
+def _sorted_run(lang: str, words: Vocabulary, named: pa.Array, table: np.ndarray, times: np.ndarray, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    first, second = table[:, 0], table[:, 1]
+    lengths = (table > 0).sum(axis=1)
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    head, shortest = pair_hashes(words.hashes[first], words.hashes[second], lang), np.full(len(table), 2)
+    phrases = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), named.take(pa.array(table[table > 0])))
+    if (spread := np.isin(head, common)).any():
+        # A common pair is passed on by itself with its count, and its longer runs by their first three words.
+        _, at, of = np.unique(first[spread] << 32 | second[spread], return_index=True, return_inverse=True)
+        at = np.flatnonzero(spread)[at]
+        pairs = {"head": head[at], "phrase": pc.list_slice(phrases.take(pa.array(at)), 0, 2), "times": np.bincount(of, times[spread]).astype(np.int64)}
+        longer = spread & (lengths > 2)
+        head[longer], shortest[longer] = pair_hashes(head[longer], words.hashes[table[longer, 2]], lang), 3
+        rest = np.flatnonzero(longer | ~spread)
+        head, shortest, times = (np.concatenate(x) for x in ((head[rest], pairs["head"]), (shortest[rest], np.full(len(at), 2)), (times[rest], pairs["times"])))
+        phrases = pa.concat_arrays([phrases.take(pa.array(rest)), pairs["phrase"]])
+    columns = {"head": head.view(np.int64), "phrase": pc.binary_join(phrases, b"\0"), "shortest": shortest, "times": times}
+    yield from _rows({"lang": pa.repeat(lang, len(times)), **columns}, _RUNS)
+
+
+def count_runs(is_frequent: Callable[[np.ndarray], np.ndarray], longest: int, common: Sequence[int] = ()) -> Callable:
+    """A function that counts runs of 2 to ``longest`` words in which all pairs are frequent, one from each position.
+
+    Its rows are ``lang``, ``head`` (a hash of the first words, which names the partition), ``phrase`` (words
+    with a zero byte between them), ``shortest`` (the number of words from which the run's beginnings are to
+    be counted) and ``times``.  ``common`` has the hashes of pairs that are too common for one partition.
     """
+    too_common = np.array(common, np.int64).view(np.uint64)
 
-    def sorted_run(lang: str, words: Vocabulary, trie: HatTrie, keep: int) -> Iterator[pa.RecordBatch]:
-        named = [word.decode() for word in words]
-        heads, phrases, times = [], [], []
-        for string, count in prefix_counts(trie.spill(keep), 2):
-            found = [named[n] for n in np.frombuffer(string, ">u4")]
-            heads.append(" ".join(found[:3]))
-            phrases.append(" ".join(found))
-            times.append(count)
-        yield from _rows({"lang": [lang] * len(times), "head": heads, "phrase": phrases, "times": times}, _PHRASES)
+    def spilled(lang: str, words: Vocabulary, trie: HatTrie, keep: int) -> Iterator[pa.RecordBatch]:
+        # UTF-8 has no byte 255, so a zero byte can stand between words and come before all others in order.
+        named = pa.array([word.replace(b"\0", b"\xff") for word in words], pa.binary())
+        for table, times in trie.spill_rows(keep):
+            yield from _sorted_run(lang, words, named, table, times, too_common)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, tuple[Vocabulary, HatTrie]] = {}
         for lang, text in _by_language(batches):
-            words, trie = held.setdefault(lang, (Vocabulary(), HatTrie()))
+            words, trie = held.setdefault(lang, (Vocabulary(), HatTrie(width=longest)))
             ids = words.ids(text)
             joined = (ids[:-1] > 0) & (ids[1:] > 0)
             joined[joined] = is_frequent(pair_hashes(words.hashes[ids[:-1][joined]], words.hashes[ids[1:][joined]], lang))
@@ -144,13 +168,45 @@ def count_runs(is_frequent: Callable[[np.ndarray], np.ndarray], longest: int) ->
             for n in range(1, longest):
                 going &= joined[np.minimum(starts + n - 1, len(joined) - 1)] & (starts + n < len(ids))
                 table[going, n] = ids[starts[going] + n]
-            trie.add(id_strings(table))
+            trie.add_rows(table)
             if len(words) > VOCABULARY_HELD:
-                yield from sorted_run(lang, *held.pop(lang), keep=0)
+                yield from spilled(lang, *held.pop(lang), keep=0)
             elif len(trie) > STRINGS_HELD:
-                yield from sorted_run(lang, words, trie, keep=STRINGS_HELD // 2)
+                yield from spilled(lang, words, trie, keep=STRINGS_HELD // 2)
         for lang, (words, trie) in held.items():
-            yield from sorted_run(lang, words, trie, keep=0)
+            yield from spilled(lang, words, trie, keep=0)
+
+    return counted
+
+
+def count_beginnings(min_count: int, longest: int) -> Callable:
+    """A function that counts the phrases with which runs begin, from runs in order of ``head``, ``lang`` and ``phrase``.
+
+    It leaves out phrases that occur less than ``min_count`` times, but for the first and last of a batch:
+    their other runs may be in the next one, so the counts of a phrase are still to be added up.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = pc.split_pattern(batch.column("phrase"), b"\0")
+            lengths = pc.list_value_length(words).to_numpy()
+            table = np.zeros((len(lengths), longest + 1), np.int64)
+            table[:, 0] = batch.column("lang").dictionary_encode().indices.to_numpy()
+            table[:, 1:][np.arange(longest) < lengths[:, None]] = words.flatten().dictionary_encode().indices.to_numpy()
+            shortest, times = batch.column("shortest").to_numpy(), batch.column("times").to_numpy()
+            for k in range(2, longest + 1):
+                rows = np.flatnonzero((lengths >= k) & (shortest <= k))
+                if not len(rows):
+                    continue
+                of = table[rows, : k + 1]
+                starts = np.flatnonzero(np.concatenate([[True], (of[1:] != of[:-1]).any(axis=1)]))
+                sums = np.add.reduceat(times[rows], starts)
+                kept = sums >= min_count
+                kept[[0, -1]] = True
+                at = pa.array(rows[starts[kept]])
+                phrases = pc.binary_join(pc.list_slice(words.take(at), 0, k), b" ")
+                named = [phrase.replace(b"\xff", b"\0").decode() for phrase in phrases.to_pylist()]
+                yield from _rows({"lang": batch.column("lang").take(at), "phrase": named, "words": [k] * len(named), "times": sums[kept]}, _PHRASES)
 
     return counted
 
@@ -181,12 +237,17 @@ def phrase_counts(docs: DataFrame, min_count: int, longest: int) -> tuple[DataFr
     all_words = F.isnull("word") & F.isnull("pair")
     parts = texts.mapInArrow(count_parts, "lang string, word string, pair long, times long").groupBy("lang", "word", "pair")
     parts = stage(parts.agg(F.sum("times").alias("times")).where((F.col("times") >= min_count) | all_words), "words")
-    known = frequent_pairs(parts.where("pair is not null"))
-    runs = texts.mapInArrow(count_runs(known, longest), "lang string, head string, phrase string, times long")
-    phrases = runs.repartition("lang", "head").groupBy("lang", "head", "phrase").agg(F.sum("times").alias("times"))
-    phrases = phrases.where(F.col("times") >= min_count).select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "times")
+    pairs, sizes = parts.where("pair is not null"), parts.where(all_words)
+    n = sizes.agg(F.sum("times")).first()[0] or 0
+    common = [row.pair for row in pairs.where(F.col("times") > COMMON_SHARE * n).collect()]
+    runs = texts.mapInArrow(
+        count_runs(frequent_pairs(pairs), longest, common), "lang string, head long, phrase binary, shortest int, times long"
+    )
+    runs = runs.repartition("head").sortWithinPartitions("head", "lang", "phrase")
+    phrases = runs.mapInArrow(count_beginnings(min_count, longest), "lang string, phrase string, words int, times long")
+    phrases = phrases.groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times")).where(F.col("times") >= min_count)
     words = parts.where("word is not null").select("lang", F.col("word").alias("phrase"), F.lit(1).alias("words"), "times")
-    return stage(words.unionByName(phrases), "phrases"), parts.where(all_words).select("lang", F.col("times").alias("n"))
+    return stage(words.unionByName(phrases), "phrases"), sizes.select("lang", F.col("times").alias("n"))
 
 
 def score() -> Column:

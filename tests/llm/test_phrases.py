@@ -84,6 +84,23 @@ def test_counts_passed_on_early_add_up(monkeypatch):
     assert totals() == whole
 
 
+def test_a_task_passes_on_no_more_rows_than_words():
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=400)).encode() for _ in range(50)]
+    batch = pa.RecordBatch.from_pylist([{"lang": "en", "text": text} for text in texts])
+    runs = phrases.count_runs(lambda hashes: hashes >= 0, 5)(iter([batch]))
+    assert 0 < sum(run.num_rows for run in runs) <= 50 * 400
+
+
+def test_common_pairs_and_control_characters(spark, monkeypatch):
+    # Made-up words, some with characters that come before the space.
+    rng = random.Random(8)
+    docs = [(n, " ".join(rng.choices(["a", "b", "b\x00", "b\x01", "\x1f", "c"], [9, 9, 2, 2, 1, 3], k=80)), "en", "") for n in range(60)]
+    monkeypatch.setattr(phrases, "COMMON_SHARE", 0.05)
+    found = phrases.collocations(spark.createDataFrame(docs, SCHEMA), min_count=5, longest=5, top=500)
+    assert sorted(map(tuple, found.collect())) == expected(docs, 5, 5, 500)
+
+
 def test_no_documents_and_no_frequent_phrase(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert phrases.collocations(spark.createDataFrame([(1, "once only", "en", "")], SCHEMA)).count() == 0
